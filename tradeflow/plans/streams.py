@@ -31,6 +31,10 @@ def bus_files(root: str) -> dict[str, str]:
     return {"path": root, "pathGlobFilter": "bus_messages.parquet"}
 
 
+def _parallelism(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def _dirs(spark: SparkSession, label: str) -> tuple[str, str]:
     base = new_run_dir(spark, label)
     return f"{base}/out", f"{base}/checkpoint"
@@ -50,7 +54,8 @@ def stream_source(spark: SparkSession, root: str, max_per_trigger: int | None =
 def run_validated(spark: SparkSession, root: str, catalog=None) -> tuple[str, str]:
     """Drain the bus through the flagship router; return (output, checkpoint)."""
     out, ckpt = _dirs(spark, "validated")
-    S.run_to_end(S.start_validated_router(spark, "parquet", bus_files(root), out, ckpt, catalog))
+    S.run_to_end(S.start_validated_router(spark, "parquet", bus_files(root), out, ckpt, catalog,
+                                          parallelism=_parallelism(spark)))
     return out, ckpt
 
 
@@ -69,7 +74,8 @@ def drain_and_stop(spark: SparkSession, root: str) -> DataFrame:
 def route_unvalidated_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream routed by normalised names without rules, read back."""
     out, ckpt = _dirs(spark, "unvalidated")
-    S.run_to_end(S.start_unvalidated_router(spark, "parquet", bus_files(root), out, ckpt))
+    S.run_to_end(S.start_unvalidated_router(spark, "parquet", bus_files(root), out, ckpt,
+                                            parallelism=_parallelism(spark)))
     schema = T.StructType([T.StructField("partition_id", T.IntegerType()),
                            T.StructField("sequence_number", T.LongType()),
                            *TRADE_SCHEMA.fields, T.StructField("disposition", T.StringType())])
@@ -88,7 +94,8 @@ def land_single_collection_stream(spark: SparkSession, root: str) -> DataFrame:
 def retry_safe_batch_writes(spark: SparkSession, root: str) -> DataFrame:
     """Flagship logic in a per-batch hook that writes every batch twice; read back."""
     out, ckpt = _dirs(spark, "replay-safe")
-    bus = S.open_bus_stream(spark, "parquet", bus_files(root))
+    bus = S.open_bus_stream(spark, "parquet", bus_files(root),
+                             parallelism=_parallelism(spark))
     hook = replay_safe_router(out, transform=S.validated_rows, repeats=2)
     q = (bus.writeStream.foreachBatch(hook).option("checkpointLocation", ckpt)
          .trigger(availableNow=True).start())
@@ -108,7 +115,8 @@ def best_effort_raw_routing(spark: SparkSession, root: str) -> DataFrame:
     """Double-price events inserted at their raw routes; rejects returned with errors."""
     base = new_run_dir(spark, "best-effort")
     store_root, status_path, ckpt = f"{base}/store", f"{base}/status", f"{base}/checkpoint"
-    bus = S.open_bus_stream(spark, "parquet", bus_files(root))
+    bus = S.open_bus_stream(spark, "parquet", bus_files(root),
+                             parallelism=_parallelism(spark))
     cols = [*POS, *TRADE_FIELDS, "database", "collection"]
     hook = tolerant_store_hook(lambda: FileDocumentStore(store_root), status_path,
                                transform=_raw_routes, db_col="database", coll_col="collection",
@@ -132,7 +140,8 @@ def best_effort_raw_routing(spark: SparkSession, root: str) -> DataFrame:
 def route_counts_per_minute_stream(spark: SparkSession, root: str) -> DataFrame:
     """Running counts per minute of bus time, disposition and route (current values)."""
     base = new_run_dir(spark, "route-counts")
-    bus = S.open_bus_stream(spark, "parquet", bus_files(root))
+    bus = S.open_bus_stream(spark, "parquet", bus_files(root),
+                             parallelism=_parallelism(spark))
     rows = S.validated_rows(bus, keep=(*POS, "enqueued_time"))
     q = M.start_update_stream(M.route_counts_per_minute(rows), f"{base}/updates",
                               f"{base}/checkpoint")
@@ -146,7 +155,8 @@ def route_counts_per_minute_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def _first_deliveries(spark: SparkSession, root: str, label: str) -> DataFrame:
     base = new_run_dir(spark, label)
-    bus = S.open_bus_stream(spark, "parquet", bus_files(root))
+    bus = S.open_bus_stream(spark, "parquet", bus_files(root),
+                             parallelism=_parallelism(spark))
     rows = S.validated_rows(bus, keep=(*POS, "enqueued_time"))
     q = M.start_update_stream(M.first_deliveries(rows), f"{base}/updates", f"{base}/checkpoint")
     S.run_to_end(q)

@@ -19,14 +19,26 @@ from tradeflow.functions.routing import ALERT_ROUTE
 ROUTE_COLUMNS = ("route_db", "route_collection")
 
 
+def rebalance_by_route(df: DataFrame, extra=()) -> DataFrame:
+    """Group rows by destination before a partitioned write, evenly.
+
+    Without it every task writes a file into every route it holds, which at
+    scale means tasks x routes small files. The ``REBALANCE`` hint shuffles by
+    route and lets adaptive execution split a hot route over several tasks and
+    merge small ones, so files stay few and similar in size.
+    """
+    return df.hint("rebalance", *ROUTE_COLUMNS, *extra)
+
+
 def write_routed(df: DataFrame, path: str, mode: str = "append",
-                 extra_partitions=()) -> None:
+                 extra_partitions=(), rebalance: bool = True) -> None:
     """Write rows to the destinations named by their route columns, in one pass.
 
     Only destinations with rows are created. ``extra_partitions`` adds deeper
     partition columns (for example a micro-batch id for replay-safe writes).
     """
-    df.write.mode(mode).partitionBy(*ROUTE_COLUMNS, *extra_partitions).parquet(path)
+    out = rebalance_by_route(df, extra_partitions) if rebalance else df
+    out.write.mode(mode).partitionBy(*ROUTE_COLUMNS, *extra_partitions).parquet(path)
 
 
 def append_to_route(df: DataFrame, path: str, database: str, collection: str) -> None:

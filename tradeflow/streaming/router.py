@@ -26,17 +26,23 @@ POSITION = ("partition_id", "sequence_number")
 
 
 def open_bus_stream(spark: SparkSession, source_format: str, source_options: dict[str, str],
-                    max_per_trigger: int | None = None) -> DataFrame:
+                    max_per_trigger: int | None = None,
+                    parallelism: int | None = None) -> DataFrame:
     """The bus as a stream from its earliest position.
 
     File formats read ``source_options['path']`` (other options pass through);
-    ``kafka`` reads a live endpoint named by the options.
+    ``kafka`` reads a live endpoint named by the options (its ``minPartitions``
+    option splits offset ranges without a shuffle). ``parallelism`` spreads
+    each micro-batch round-robin over that many tasks before parsing, for
+    sources that deliver few large partitions.
     """
     opts = dict(source_options)
     if source_format == "kafka":
-        return read_bus_events_stream(spark, source_format, opts, max_per_trigger)
-    path = opts.pop("path")
-    return read_bus_stream(spark, path, source_format, max_per_trigger, opts)
+        bus = read_bus_events_stream(spark, source_format, opts, max_per_trigger)
+    else:
+        path = opts.pop("path")
+        bus = read_bus_stream(spark, path, source_format, max_per_trigger, opts)
+    return bus.repartition(parallelism) if parallelism else bus
 
 
 def validated_rows(bus: DataFrame, catalog: dict[str, RuleSet] | None = None,
@@ -56,8 +62,12 @@ def _trigger(writer, trigger: str | None):
 def start_partitioned(rows: DataFrame, output_path: str, checkpoint_path: str,
                       trigger: str | None = "availableNow",
                       partition_by=ROUTE_COLUMNS, name: str | None = None) -> StreamingQuery:
-    """Append a stream to a file dataset partitioned by route, with a checkpoint."""
-    writer = (rows.writeStream.format("parquet").outputMode("append")
+    """Append a stream to a file dataset partitioned by route, with a checkpoint.
+
+    Rows are grouped by route within each micro-batch (adaptive rebalance), so
+    a batch writes few files per route however many tasks parsed it.
+    """
+    writer = (rows.hint("rebalance", *partition_by).writeStream.format("parquet").outputMode("append")
               .partitionBy(*partition_by).option("path", output_path)
               .option("checkpointLocation", checkpoint_path))
     if name:
@@ -69,7 +79,8 @@ def start_validated_router(spark: SparkSession, source_format: str,
                            source_options: dict[str, str], output_path: str,
                            checkpoint_path: str, catalog: dict[str, RuleSet] | None = None,
                            trigger: str | None = "availableNow",
-                           max_per_trigger: int | None = None) -> StreamingQuery:
+                           max_per_trigger: int | None = None,
+                           parallelism: int | None = None) -> StreamingQuery:
     """Flagship: validate, alert and route bus events as a checkpointed stream.
 
     Alerts land only in ``alerts/illegal_trades``, undetermined and unroutable
@@ -78,7 +89,7 @@ def start_validated_router(spark: SparkSession, source_format: str,
     ``trigger`` is ``availableNow`` (drain what is there, then stop), ``once``,
     or a processing-time interval such as ``"30 seconds"`` for a continuous run.
     """
-    bus = open_bus_stream(spark, source_format, source_options, max_per_trigger)
+    bus = open_bus_stream(spark, source_format, source_options, max_per_trigger, parallelism)
     rows = validated_rows(bus, catalog)
     return start_partitioned(rows, output_path, checkpoint_path, trigger)
 
@@ -86,9 +97,10 @@ def start_validated_router(spark: SparkSession, source_format: str,
 def start_unvalidated_router(spark: SparkSession, source_format: str,
                              source_options: dict[str, str], output_path: str,
                              checkpoint_path: str, trigger: str | None = "availableNow",
-                             max_per_trigger: int | None = None) -> StreamingQuery:
+                             max_per_trigger: int | None = None,
+                             parallelism: int | None = None) -> StreamingQuery:
     """Route bus events by normalised class and capture system, without rules."""
-    bus = open_bus_stream(spark, source_format, source_options, max_per_trigger)
+    bus = open_bus_stream(spark, source_format, source_options, max_per_trigger, parallelism)
     rows = route_unvalidated(parse_trades(bus))
     return start_partitioned(rows, output_path, checkpoint_path, trigger)
 
