@@ -211,3 +211,72 @@ def commit_log_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return (ordered.select(*keys, "batch_id", F.explode(F.filter(kinds, lambda x: x.isNotNull()))
                            .alias("_a"))
             .select(*keys, "batch_id", "_a.kind", "_a.count"))
+
+
+# Reference SQL (DuckDB dialect) for jobs that read typed columns only, over
+# views named after the tables. Tests compare the jobs with these.
+
+LANDED_DUPLICATES_SQL = """
+SELECT partition_id, sequence_number, count(*) AS copies
+FROM bus_messages GROUP BY partition_id, sequence_number HAVING count(*) >= 2
+"""
+
+OFFSET_GAPS_SQL = """
+WITH p AS (SELECT DISTINCT partition_id, sequence_number FROM bus_messages),
+n AS (SELECT partition_id, sequence_number,
+             lead(sequence_number) OVER (PARTITION BY partition_id ORDER BY sequence_number) AS nxt
+      FROM p)
+SELECT partition_id, sequence_number + 1 AS gap_start, nxt - 1 AS gap_end,
+       nxt - sequence_number - 1 AS missing
+FROM n WHERE nxt > sequence_number + 1
+"""
+
+HOURLY_VOLUME_BY_PARTITION_SQL = """
+SELECT partition_id, date_trunc('hour', enqueued_time) AS hour, count(*) AS rows,
+       count(DISTINCT sequence_number) AS positions,
+       sum(coalesce(octet_length(body), 0)) AS body_bytes
+FROM bus_messages GROUP BY 1, 2
+"""
+
+STORE_DUPLICATES_SQL = """
+SELECT arg_min(doc_id, (stored_at, doc_id)) AS keep_doc_id, tradeId, route_db,
+       route_collection, count(*) AS copies
+FROM route_store
+GROUP BY route_db, route_collection, tradeId, assetClass, tradeCaptureSystem, symbol, price,
+         quantity, tradeType, "timestamp", traderId, exchange, is_illegal
+HAVING count(*) >= 2
+"""
+
+PARTITION_LAG_SQL = """
+WITH groups AS (SELECT DISTINCT consumer_group FROM consumer_commits),
+parts AS (SELECT partition_id, max(sequence_number) AS latest_sequence
+          FROM bus_messages GROUP BY partition_id),
+prog AS (SELECT consumer_group, partition_id, max(end_sequence_number) AS last_committed,
+                max(committed_at) AS last_commit_at
+         FROM consumer_commits GROUP BY 1, 2),
+pos AS (SELECT DISTINCT partition_id, sequence_number FROM bus_messages)
+SELECT g.consumer_group, p.partition_id, pr.last_committed, p.latest_sequence,
+       (SELECT count(*) FROM pos WHERE pos.partition_id = p.partition_id
+          AND (pr.last_committed IS NULL OR pos.sequence_number > pr.last_committed))
+         AS pending_events,
+       pr.last_commit_at
+FROM groups g CROSS JOIN parts p
+LEFT JOIN prog pr ON pr.consumer_group = g.consumer_group AND pr.partition_id = p.partition_id
+"""
+
+COMMIT_LOG_ANOMALIES_SQL = """
+WITH b AS (SELECT consumer_group, partition_id, batch_id, count(*) AS n,
+                  count(DISTINCT end_sequence_number) AS ends, max(end_sequence_number) AS mx
+           FROM consumer_commits GROUP BY 1, 2, 3),
+o AS (SELECT *, lag(batch_id) OVER w AS prev_batch, lag(mx) OVER w AS prev_mx
+      FROM b WINDOW w AS (PARTITION BY consumer_group, partition_id ORDER BY batch_id))
+SELECT consumer_group, partition_id, batch_id, 'repeated' AS kind, n AS count FROM o WHERE n > 1
+UNION ALL
+SELECT consumer_group, partition_id, batch_id, 'conflict', ends FROM o WHERE ends > 1
+UNION ALL
+SELECT consumer_group, partition_id, batch_id, 'batch_gap', batch_id - prev_batch - 1
+FROM o WHERE prev_batch IS NOT NULL AND batch_id - prev_batch > 1
+UNION ALL
+SELECT consumer_group, partition_id, batch_id, 'not_increasing', 1
+FROM o WHERE prev_mx IS NOT NULL AND mx <= prev_mx
+"""

@@ -215,3 +215,45 @@ def resume_after_stop(spark: SparkSession, root: str,
     todo = uncommitted(read_bus(spark, root), read_table(spark, root, "consumer_commits"), group)
     return _assign(_flag(parse_trades(todo))).select(
         *POS, "tradeId", "is_illegal", "disposition", "route_db", "route_collection")
+
+
+# Reference SQL (DuckDB dialect) for the desk-export job, over a view named
+# ``desk_trades``: the built-in catalog as literal rules, verdicts and routes.
+VALIDATE_ROUTE_DESK_EXPORTS_SQL = """
+WITH rules AS (
+  SELECT * FROM (VALUES
+    ('equities', 1.0, 1, ['XYZ_CORP', 'ILLEGAL_EQUITY'], ['NYSE', 'NASDAQ', 'LSE']),
+    ('fixed_income', 10.0, 1000, ['ABC_BOND', 'ILLEGAL_BOND'], ['TREASURY_MARKET', 'CORP_BONDS']),
+    ('commodities', 0.1, 10, ['ILLEGAL_OIL', 'ILLEGAL_GOLD'], ['COMEX', 'NYMEX', 'ICE']),
+    ('real_estate', 1000.0, 1, ['ILLEGAL_PROPERTY', 'FAKE_LAND'], ['ZILLOW', 'REDFIN', 'REALTY_MLS'])
+  ) AS r(cls, min_price, min_quantity, restricted, allowed)),
+checked AS (
+  SELECT d.*, r.cls IS NOT NULL AS has_rules,
+         CASE WHEN isnan(CAST(d.price AS DOUBLE)) THEN false
+              ELSE CAST(d.price AS DOUBLE) < r.min_price END AS low_price,
+         d.quantity < r.min_quantity AS low_quantity,
+         CASE WHEN d.symbol IS NULL THEN NULL ELSE list_contains(r.restricted, d.symbol) END
+           AS restricted_symbol,
+         CASE WHEN d.exchange IS NULL THEN NULL ELSE NOT list_contains(r.allowed, d.exchange) END
+           AS bad_exchange,
+         lower(replace(d.assetClass, ' ', '_')) AS cls_name,
+         lower(replace(d.tradeCaptureSystem, ' ', '_')) AS sys_name
+  FROM desk_trades d LEFT JOIN rules r ON d.assetClass = r.cls),
+verdict AS (
+  SELECT *, CASE WHEN NOT has_rules THEN false
+                 ELSE (low_price OR low_quantity OR restricted_symbol OR bad_exchange) END
+              AS is_illegal
+  FROM checked),
+disposed AS (
+  SELECT *, CASE WHEN is_illegal THEN 'alert' WHEN is_illegal IS NULL THEN 'undetermined'
+                 WHEN coalesce(cls_name, '') IN ('', 'alerts', 'quarantine')
+                   OR coalesce(sys_name, '') = '' THEN 'unroutable'
+                 ELSE 'routed' END AS disposition
+  FROM verdict)
+SELECT tradeId, captured_at, assetClass, tradeCaptureSystem, is_illegal, disposition,
+       CASE disposition WHEN 'routed' THEN cls_name WHEN 'alert' THEN 'alerts'
+            ELSE 'quarantine' END AS route_db,
+       CASE disposition WHEN 'routed' THEN sys_name WHEN 'alert' THEN 'illegal_trades'
+            ELSE disposition END AS route_collection
+FROM disposed
+"""

@@ -180,3 +180,33 @@ def rule_catalog_drift(spark: SparkSession, root: str) -> DataFrame:
     return j.select("assetClass", status.alias("status"),
                     F.when(status == "differs", changed)
                     .otherwise(F.array().cast("array<string>")).alias("changed"))
+
+
+# Reference SQL (DuckDB dialect) over a view named ``asset_rules``.
+RULE_CATALOG_DRIFT_SQL = """
+WITH builtin AS (
+  SELECT * FROM (VALUES
+    ('equities', 1.0, 1, ['XYZ_CORP', 'ILLEGAL_EQUITY'], ['NYSE', 'NASDAQ', 'LSE']),
+    ('fixed_income', 10.0, 1000, ['ABC_BOND', 'ILLEGAL_BOND'], ['TREASURY_MARKET', 'CORP_BONDS']),
+    ('commodities', 0.1, 10, ['ILLEGAL_OIL', 'ILLEGAL_GOLD'], ['COMEX', 'NYMEX', 'ICE']),
+    ('real_estate', 1000.0, 1, ['ILLEGAL_PROPERTY', 'FAKE_LAND'], ['ZILLOW', 'REDFIN', 'REALTY_MLS'])
+  ) AS b(assetClass, min_price, min_quantity, restricted_symbols, allowed_exchanges)),
+j AS (
+  SELECT coalesce(t.assetClass, b.assetClass) AS assetClass, t.assetClass IS NOT NULL AS in_t,
+         b.assetClass IS NOT NULL AS in_b,
+         list_filter([
+           CASE WHEN t.min_price IS DISTINCT FROM b.min_price THEN 'min_price' END,
+           CASE WHEN t.min_quantity IS DISTINCT FROM b.min_quantity THEN 'min_quantity' END,
+           CASE WHEN list_sort(list_distinct(t.restricted_symbols))
+                     IS DISTINCT FROM list_sort(list_distinct(b.restricted_symbols))
+                THEN 'restricted_symbols' END,
+           CASE WHEN list_sort(list_distinct(t.allowed_exchanges))
+                     IS DISTINCT FROM list_sort(list_distinct(b.allowed_exchanges))
+                THEN 'allowed_exchanges' END], lambda x: x IS NOT NULL) AS diffs
+  FROM asset_rules t FULL OUTER JOIN builtin b ON t.assetClass = b.assetClass)
+SELECT assetClass,
+       CASE WHEN NOT in_b THEN 'table_only' WHEN NOT in_t THEN 'builtin_only'
+            WHEN len(diffs) = 0 THEN 'same' ELSE 'differs' END AS status,
+       CASE WHEN in_t AND in_b AND len(diffs) > 0 THEN diffs ELSE []::VARCHAR[] END AS changed
+FROM j
+"""
