@@ -136,3 +136,34 @@ def test_stream_dedup_equals_batch_first_delivery(spark, scratch, sf001):
     want = first_delivery(batch).unionByName(batch.where(F.col("tradeId").isNull()))
     assert _ids(got) == _ids(want)
     assert TRADE_SCHEMA.fieldNames() == list(TRADE_FIELDS)
+
+
+def test_reroute_moves_rows_without_losing_or_doubling(spark, scratch, sf001):
+    from tradeflow.sinks.maintenance import reroute_quarantined
+    store = f"{scratch}/store"
+    rows = S.validated_rows(spark.read.parquet(f"{sf001}/bus_messages.parquet"))
+    R.write_routed(rows, store)
+    before = Counter((r.partition_id, r.sequence_number) for r in
+                     R.read_routed(spark, store, S.disposition_schema()).collect())
+    report = reroute_quarantined(spark, store, S.disposition_schema()).collect()
+    after_df = R.read_routed(spark, store, S.disposition_schema())
+    after = Counter((r.partition_id, r.sequence_number) for r in after_df.collect())
+    assert before == after
+    moved = {(r.partition_id, r.sequence_number) for r in report
+             if r.new_disposition not in ("undetermined", "unroutable")}
+    assert moved
+    still_q = {(r.partition_id, r.sequence_number)
+               for r in after_df.where("route_db = 'quarantine'").collect()}
+    assert not (moved & still_q)
+
+
+def test_resume_records_progress(spark, scratch, sf001):
+    from tradeflow.plans.routing import resume_validated_router, uncommitted
+    bus = spark.read.parquet(f"{sf001}/bus_messages.parquet")
+    commits = spark.read.parquet(f"{sf001}/consumer_commits.parquet")
+    resume_validated_router(bus, commits, "validated-router", f"{scratch}/out",
+                            f"{scratch}/commits")
+    todo = uncommitted(bus, commits, "validated-router").count()
+    assert spark.read.parquet(f"{scratch}/out").count() == todo
+    after = commits.unionByName(spark.read.parquet(f"{scratch}/commits"))
+    assert uncommitted(bus, after, "validated-router").count() == 0

@@ -247,8 +247,18 @@ def upsert_store(store: DataFrame, bus_current: DataFrame, bus_unkeyed: DataFram
 
 
 def upsert_routed_trades(spark: SparkSession, root: str) -> DataFrame:
-    """The routed store after merging the latest bus version of each trade."""
+    """The routed store after merging the latest bus version of each trade.
+
+    The merged store is written as a new version partitioned by route: a trade
+    whose route changed leaves its old route, since every route is rewritten
+    from the merged rows. Returns the new version as read back.
+    """
+    from tradeflow.session import new_run_dir
+    from tradeflow.sinks.routed import read_routed, routed_schema, write_routed
     cur = current_trades(spark, root)
     unkeyed = assign_disposition(flag_illegal(
         trades(spark, root).where(F.col("tradeId").isNull())))
-    return upsert_store(read_table(spark, root, "route_store"), cur, unkeyed)
+    merged = upsert_store(read_table(spark, root, "route_store"), cur, unkeyed)
+    out = new_run_dir(spark, "store-version")
+    write_routed(merged, out, mode="overwrite")
+    return read_routed(spark, out, routed_schema(merged.schema)).select(*merged.columns)

@@ -134,8 +134,19 @@ def quarantined_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_with_raw_text(spark: SparkSession, root: str) -> DataFrame:
-    """Every quarantined bus event with its raw body text and a reason."""
-    return quarantined_events(spark, root).drop("tradeCaptureSystem")
+    """Every quarantined bus event with its raw body text and a reason.
+
+    The rows are written to the quarantine destinations (one per disposition)
+    and returned as read back, so bad messages can be inspected and replayed.
+    """
+    from tradeflow.session import new_run_dir
+    from tradeflow.sinks.routed import read_routed, routed_schema, write_routed
+    rows = quarantined_events(spark, root).drop("tradeCaptureSystem")
+    out = new_run_dir(spark, "quarantine-raw")
+    write_routed(rows.withColumn("route_db", F.lit("quarantine"))
+                 .withColumn("route_collection", F.col("disposition")), out)
+    back = read_routed(spark, out, routed_schema(rows.schema), database="quarantine")
+    return back.select(*rows.columns)
 
 
 def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
@@ -146,13 +157,22 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reroute_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantined events re-judged with class normalisation switched on."""
-    q = disposed(spark, root).where(F.col("disposition").isin(*QUARANTINED)) \
-        .withColumnRenamed("disposition", "old_disposition") \
-        .drop("is_illegal", "route_db", "route_collection")
-    again = _assign(flag_normalized(q)).withColumnRenamed("disposition", "new_disposition")
-    return again.select(*POS, "tradeId", "old_disposition", "new_disposition", "route_db",
-                        "route_collection")
+    """Quarantined events re-judged with class normalisation switched on.
+
+    The bus is first routed into a store the usual way; quarantined rows that
+    now get a verdict and a route are moved to their new destinations and
+    removed from quarantine. Returns every quarantined row's old and new
+    disposition and new route.
+    """
+    from tradeflow.session import new_run_dir
+    from tradeflow.sinks.maintenance import reroute_quarantined
+    from tradeflow.sinks.routed import write_routed
+    from tradeflow.streaming.router import disposition_schema
+    store = new_run_dir(spark, "reroute-store")
+    write_routed(disposed(spark, root), store)
+    report = reroute_quarantined(spark, store, disposition_schema())
+    return report.select(*POS, "tradeId", "old_disposition", "new_disposition", "route_db",
+                         "route_collection")
 
 
 def publisher_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -184,10 +204,15 @@ def route_desk_exports(desk: DataFrame) -> DataFrame:
 
 
 def validate_route_desk_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Desk trade exports with the flagship's verdicts and destinations."""
-    return route_desk_exports(read_table(spark, root, "desk_trades")).select(
-        "tradeId", "captured_at", "assetClass", "tradeCaptureSystem", "is_illegal",
-        "disposition", "route_db", "route_collection")
+    """Desk trade exports flagged, routed and written by route; read back."""
+    from tradeflow.session import new_run_dir
+    from tradeflow.sinks.routed import read_routed, routed_schema, write_routed
+    cols = ["tradeId", "captured_at", "assetClass", "tradeCaptureSystem", "is_illegal",
+            "disposition", "route_db", "route_collection"]
+    rows = route_desk_exports(read_table(spark, root, "desk_trades"))
+    out = new_run_dir(spark, "desk-routes")
+    write_routed(rows, out)
+    return read_routed(spark, out, routed_schema(rows.schema)).select(*cols)
 
 
 def resume_points(commits: DataFrame, group: str) -> DataFrame:
@@ -208,12 +233,34 @@ def uncommitted(bus: DataFrame, commits: DataFrame, group: str) -> DataFrame:
             .drop("_resume"))
 
 
+def resume_validated_router(bus: DataFrame, commits: DataFrame, group: str, output_path: str,
+                            commits_path: str) -> None:
+    """Restart the validating router from committed progress.
+
+    Processes only events after each partition's resume point, writes them by
+    route, then records the new progress (one commit per partition) so that a
+    later restart starts after them.
+    """
+    from tradeflow.operators.parse import parse_trades
+    from tradeflow.sinks.maintenance import record_progress
+    from tradeflow.sinks.routed import write_routed
+    todo = uncommitted(bus, commits, group)
+    rows = _assign(_flag(parse_trades(todo)))
+    write_routed(rows, output_path)
+    written = bus.sparkSession.read.parquet(output_path).select(*POS)
+    record_progress(written, commits_path, group, commits)
+
+
 def resume_after_stop(spark: SparkSession, root: str,
                       group: str = "validated-router") -> DataFrame:
     """Rows a restarted validating router processes, with their verdicts and routes."""
-    from tradeflow.operators.parse import parse_trades
-    todo = uncommitted(read_bus(spark, root), read_table(spark, root, "consumer_commits"), group)
-    return _assign(_flag(parse_trades(todo))).select(
+    from tradeflow.session import new_run_dir
+    from tradeflow.sinks.routed import read_routed
+    from tradeflow.streaming.router import disposition_schema
+    base = new_run_dir(spark, "resume")
+    resume_validated_router(read_bus(spark, root), read_table(spark, root, "consumer_commits"),
+                            group, f"{base}/out", f"{base}/commits")
+    return read_routed(spark, f"{base}/out", disposition_schema()).select(
         *POS, "tradeId", "is_illegal", "disposition", "route_db", "route_collection")
 
 
