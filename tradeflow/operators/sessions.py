@@ -26,9 +26,14 @@ def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
     micros = F.unix_micros(F.col(ts))
     ev = events.where(F.col(key).isNotNull() & F.col(ts).isNotNull()) \
         .withColumn("_bucket", F.floor(micros / gap))
-    buckets = ev.groupBy(key, "_bucket").agg(F.min(ts).alias("_first"),
-                                             F.max(ts).alias("_last"),
-                                             F.count(F.lit(1)).alias("_n"))
+    # One map-side combined aggregation of the raw events feeds both the bucket
+    # summaries and the distinct values, so the input is read and shuffled once.
+    value = F.col(distinct_col) if distinct_col else F.lit(None).cast("string")
+    cells = ev.groupBy(key, "_bucket", value.alias("_value")).agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("_n"))
+    buckets = cells.groupBy(key, "_bucket").agg(F.min("_first").alias("_first"),
+                                                F.max("_last").alias("_last"),
+                                                F.sum("_n").alias("_n"))
     order = Window.partitionBy(key).orderBy("_bucket")
     running = Window.partitionBy(key).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -43,10 +48,9 @@ def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
     if distinct_col is None:
         return sessions.drop("_sid")
     bucket_session = labelled.select(key, "_bucket", "_sid")
-    values = ev.where(F.col(distinct_col).isNotNull()).select(key, "_bucket", distinct_col) \
-        .distinct()
+    values = cells.where(F.col("_value").isNotNull()).select(key, "_bucket", "_value")
     per_session = (values.join(bucket_session, [key, "_bucket"])
-                   .groupBy(key, "_sid").agg(F.count_distinct(distinct_col).alias("distinct")))
+                   .groupBy(key, "_sid").agg(F.count_distinct("_value").alias("distinct")))
     return (sessions.join(per_session, [key, "_sid"], "left")
             .withColumn("distinct", F.coalesce(F.col("distinct"), F.lit(0)))
             .drop("_sid"))

@@ -42,9 +42,13 @@ def spread(df: DataFrame) -> DataFrame:
     table stored as one row group would otherwise be parsed by a single task,
     so it is repartitioned round-robin to the default parallelism.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            return df.repartition(target)
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        pass
     return df
 
 
