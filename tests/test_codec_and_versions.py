@@ -83,3 +83,12 @@ def test_conflicting_versions_match_python(spark, odd_dir):
     got = {r.tradeId: (r.versions, r.positions)
            for r in quality.conflicting_trade_versions(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_compact_store_keeps_one_per_content_group(spark, sf001):
+    store = spark.read.parquet(f"{sf001}/route_store.parquet")
+    compact = quality.compact_route_store(spark, sf001)
+    dups = quality.store_duplicates(spark, sf001).collect()
+    assert compact.count() == store.count() - sum(r.copies - 1 for r in dups)
+    kept = {r.doc_id for r in compact.select("doc_id").collect()}
+    assert all(r.keep_doc_id in kept for r in dups)

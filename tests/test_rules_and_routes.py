@@ -124,3 +124,11 @@ def test_reroute_keeps_every_quarantined_row(spark, sf001):
     assert r.count() == q
     assert r.where("new_disposition = 'routed' and route_db in ('alerts', 'quarantine')") \
         .count() == 0
+
+
+def test_exchange_spelling_variants(spark, sf001):
+    rows = validation.exchange_spelling_variants(spark, sf001).collect()
+    for r in rows:
+        assert r.exchange != r.canonical and r.exchange.strip().upper() == r.canonical
+        assert r.canonical in BUILTIN_CATALOG[r.assetClass].allowed_exchanges
+        assert 0 <= r.legal_when_canonical <= r.rows

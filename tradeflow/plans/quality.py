@@ -280,3 +280,21 @@ UNION ALL
 SELECT consumer_group, partition_id, batch_id, 'not_increasing', 1
 FROM o WHERE prev_mx IS NOT NULL AND mx <= prev_mx
 """
+
+
+def compact_route_store(spark: SparkSession, root: str) -> DataFrame:
+    """The routed store with retried-write copies removed.
+
+    Documents equal in route and content (null equals null, NaN equals NaN)
+    collapse to the one stored first (least stored_at, then doc_id); every
+    other document is kept as it is. One map-side combined aggregation, no sort.
+    """
+    store = read_table(spark, root, "route_store")
+    content = ["route_db", "route_collection", *TRADE_FIELDS, "is_illegal"]
+    rest = [c for c in store.columns if c not in content and c not in ("stored_at", "doc_id")]
+    kept = store.groupBy(*content).agg(
+        F.min(F.struct("stored_at", "doc_id", *rest)).alias("_k"),
+        F.count(F.lit(1)).alias("copies"))
+    return kept.select(F.col("_k.doc_id").alias("doc_id"), *content,
+                       *[F.col(f"_k.{c}").alias(c) for c in rest],
+                       F.col("_k.stored_at").alias("stored_at"), "copies")

@@ -210,3 +210,25 @@ SELECT assetClass,
        CASE WHEN in_t AND in_b AND len(diffs) > 0 THEN diffs ELSE []::VARCHAR[] END AS changed
 FROM j
 """
+
+
+def exchange_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts raised only because an allowed exchange came in another case or padded.
+
+    Over trades of rule-bearing classes whose exchange check fires, keeps those
+    whose exchange, trimmed and upper-cased, is on the class's allowed list:
+    a producer-side spelling issue rather than a venue breach. One row per
+    (class, raw exchange) with the canonical name, the rows, and how many of
+    those would be legal with the canonical spelling.
+    """
+    t = V.add_rule_checks(trades(spark, root)).where(
+        F.col("assetClass").isin(*BUILTIN_CATALOG) & F.col("bad_exchange"))
+    canon = F.upper(F.trim(F.col("exchange")))
+    allowed = dispatch("assetClass", {k: F.array(*[F.lit(e) for e in v.allowed_exchanges])
+                                      for k, v in BUILTIN_CATALOG.items()},
+                       F.array().cast("array<string>"))
+    variants = t.where(F.array_contains(allowed, canon)).withColumn("canonical", canon)
+    fixed = illegal_flag(exchange="canonical")
+    return variants.groupBy("assetClass", "exchange", "canonical").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(fixed == F.lit(False), 1)).alias("legal_when_canonical"))
