@@ -92,3 +92,18 @@ def test_compact_store_keeps_one_per_content_group(spark, sf001):
     assert compact.count() == store.count() - sum(r.copies - 1 for r in dups)
     kept = {r.doc_id for r in compact.select("doc_id").collect()}
     assert all(r.keep_doc_id in kept for r in dups)
+
+
+def test_review_backlog_matches_python(spark, odd_dir):
+    from tradeflow.plans import analytics
+    reviews = spark.read.parquet(f"{odd_dir}/alert_reviews.parquet").collect()
+    alerted = {r.tradeId: r for r in analytics.current_trades(spark, odd_dir)
+               .where("is_illegal").collect()}
+    done = {r.tradeId for r in reviews if r.tradeId is not None and r.outcome is not None}
+    pending = {}
+    for r in reviews:
+        if r.tradeId is not None and r.outcome is None:
+            pending.setdefault(r.tradeId, set()).add(r.review_id)
+    want = {t: len(pending.get(t, ())) for t in alerted if t not in done}
+    got = {r.tradeId: r.pending_reviews for r in analytics.review_backlog(spark, odd_dir).collect()}
+    assert got == want

@@ -1,4 +1,4 @@
-"""Jobs over typed columns agree with their reference SQL in DuckDB."""
+"""Jobs over typed columns agree with their oracle SQL in DuckDB."""
 
 import pytest
 

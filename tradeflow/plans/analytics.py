@@ -104,9 +104,11 @@ def alert_review_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def review_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Alerted current trades that still lack a finished review."""
     reviews = read_table(spark, root, "alert_reviews").where(F.col("tradeId").isNotNull())
+    # A review landed twice is one review: pending ones are counted by review_id.
     per_trade = reviews.groupBy("tradeId").agg(
         F.count(F.when(F.col("outcome").isNotNull(), 1)).alias("_done"),
-        F.count(F.when(F.col("outcome").isNull(), 1)).alias("_pending"))
+        F.count_distinct(F.when(F.col("outcome").isNull(), F.col("review_id")))
+        .alias("_pending"))
     alerted = current_trades(spark, root).where(F.col("is_illegal"))
     j = alerted.join(per_trade, "tradeId", "left").where(F.coalesce("_done", F.lit(0)) == 0)
     return j.select("tradeId", F.col("enqueued_time").alias("alerted_at"), "traderId",

@@ -213,7 +213,7 @@ def commit_log_anomalies(spark: SparkSession, root: str) -> DataFrame:
             .select(*keys, "batch_id", "_a.kind", "_a.count"))
 
 
-# Reference SQL (DuckDB dialect) for jobs that read typed columns only, over
+# Oracle SQL (DuckDB dialect) for jobs that read typed columns only, over
 # views named after the tables. Tests compare the jobs with these.
 
 LANDED_DUPLICATES_SQL = """

@@ -264,7 +264,7 @@ def resume_after_stop(spark: SparkSession, root: str,
         *POS, "tradeId", "is_illegal", "disposition", "route_db", "route_collection")
 
 
-# Reference SQL (DuckDB dialect) for the desk-export job, over a view named
+# Oracle SQL (DuckDB dialect) for the desk-export job, over a view named
 # ``desk_trades``: the built-in catalog as literal rules, verdicts and routes.
 VALIDATE_ROUTE_DESK_EXPORTS_SQL = """
 WITH rules AS (

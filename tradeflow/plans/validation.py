@@ -182,7 +182,7 @@ def rule_catalog_drift(spark: SparkSession, root: str) -> DataFrame:
                     .otherwise(F.array().cast("array<string>")).alias("changed"))
 
 
-# Reference SQL (DuckDB dialect) over a view named ``asset_rules``.
+# Oracle SQL (DuckDB dialect) over a view named ``asset_rules``.
 RULE_CATALOG_DRIFT_SQL = """
 WITH builtin AS (
   SELECT * FROM (VALUES
