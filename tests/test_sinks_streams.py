@@ -167,3 +167,22 @@ def test_resume_records_progress(spark, scratch, sf001):
     assert spark.read.parquet(f"{scratch}/out").count() == todo
     after = commits.unionByName(spark.read.parquet(f"{scratch}/commits"))
     assert uncommitted(bus, after, "validated-router").count() == 0
+
+
+def test_restart_after_write_before_commit_adds_nothing(spark, scratch, sf001):
+    landing, table = _bus_files(spark, sf001, scratch)
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    S.run_to_end(S.start_validated_router(spark, "parquet", {"path": landing}, out, ckpt,
+                                          max_per_trigger=1))
+    # Simulate a crash after the last batch was written but before it was
+    # committed: drop that batch's commit marker, then restart.
+    commits = sorted(int(n) for n in os.listdir(f"{ckpt}/commits") if n.isdigit())
+    os.remove(f"{ckpt}/commits/{commits[-1]}")
+    crc = f"{ckpt}/commits/.{commits[-1]}.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+    S.run_to_end(S.start_validated_router(spark, "parquet", {"path": landing}, out, ckpt))
+    back = R.read_routed(spark, out, S.disposition_schema())
+    assert back.count() == table.num_rows
+    assert back.groupBy(*POS).count().where("count > 1").count() == \
+        spark.read.parquet(landing).groupBy(*POS).count().where("count > 1").count()
