@@ -186,3 +186,13 @@ def test_restart_after_write_before_commit_adds_nothing(spark, scratch, sf001):
     assert back.count() == table.num_rows
     assert back.groupBy(*POS).count().where("count > 1").count() == \
         spark.read.parquet(landing).groupBy(*POS).count().where("count > 1").count()
+
+
+def test_document_store_accepts_file_uris(scratch):
+    import pytest
+    store = FileDocumentStore(f"file:{scratch}/docs")
+    assert store.insert_many("db", "coll", [{"a": 1}], "part-0") is None
+    assert os.path.exists(f"{scratch}/docs/db/coll/part-0.jsonl")
+    assert store.read_all() == [{"a": 1}]
+    with pytest.raises(ValueError):
+        FileDocumentStore("hdfs://cluster/docs")

@@ -20,6 +20,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from typing import Protocol
+from urllib.parse import urlparse
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -59,11 +60,23 @@ def name_error(database: str | None, collection: str | None) -> str | None:
     return None
 
 
+def local_folder(path: str) -> str:
+    """A ``file:`` URI or plain path as a path the Python file API can open.
+
+    The store is written from executors with Python's own file calls, so its
+    root must be a folder mounted on every node; other schemes are refused.
+    """
+    parsed = urlparse(path)
+    if parsed.scheme in ("", "file"):
+        return parsed.path if parsed.scheme else path
+    raise ValueError(f"FileDocumentStore needs a mounted folder, not {path!r}")
+
+
 class FileDocumentStore:
     """A document store on a shared folder (see module notes)."""
 
     def __init__(self, root: str):
-        self.root = root
+        self.root = local_folder(root)
 
     def insert_many(self, database, collection, docs, part):
         error = name_error(database, collection)
