@@ -32,7 +32,7 @@ def bus_files(root: str) -> dict[str, str]:
 
 
 def _parallelism(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
+    return 2 * spark.sparkContext.defaultParallelism
 
 
 def _dirs(spark: SparkSession, label: str) -> tuple[str, str]:

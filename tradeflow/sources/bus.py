@@ -34,18 +34,25 @@ _RATE_LIMIT_OPTION = {
 }
 
 
+def by_position(df: DataFrame, partitions: int) -> DataFrame:
+    """Hash-partition bus events by (partition_id, sequence_number)."""
+    return df.repartition(partitions, "partition_id", "sequence_number")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over the cluster's cores when it yields too few partitions.
 
     Parsing JSON is CPU-bound. A landed table with many files or row groups is
     already split by the scan and is returned as it is (no shuffle); a small
     table stored as one row group would otherwise be parsed by a single task,
-    so it is repartitioned round-robin to the default parallelism.
+    so it is hash-partitioned by bus position into twice the default
+    parallelism. Hashing the position is deterministic on retry without the
+    sort a round-robin split needs, and keeps landed copies of an event together.
     """
     try:
         target = df.sparkSession.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < target:
-            return df.repartition(target)
+            return by_position(df, 2 * target)
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the scan as it is.
         pass

@@ -20,7 +20,7 @@ from tradeflow.operators.parse import parse_trades
 from tradeflow.operators.route import assign_disposition, route_unvalidated
 from tradeflow.operators.validate import flag_illegal
 from tradeflow.sinks.routed import ROUTE_COLUMNS
-from tradeflow.sources.bus import read_bus_events_stream, read_bus_stream
+from tradeflow.sources.bus import by_position, read_bus_events_stream, read_bus_stream
 
 POSITION = ("partition_id", "sequence_number")
 
@@ -33,7 +33,7 @@ def open_bus_stream(spark: SparkSession, source_format: str, source_options: dic
     File formats read ``source_options['path']`` (other options pass through);
     ``kafka`` reads a live endpoint named by the options (its ``minPartitions``
     option splits offset ranges without a shuffle). ``parallelism`` spreads
-    each micro-batch round-robin over that many tasks before parsing, for
+    each micro-batch over that many tasks by bus position before parsing, for
     sources that deliver few large partitions.
     """
     opts = dict(source_options)
@@ -42,7 +42,7 @@ def open_bus_stream(spark: SparkSession, source_format: str, source_options: dic
     else:
         path = opts.pop("path")
         bus = read_bus_stream(spark, path, source_format, max_per_trigger, opts)
-    return bus.repartition(parallelism) if parallelism else bus
+    return by_position(bus, parallelism) if parallelism else bus
 
 
 def validated_rows(bus: DataFrame, catalog: dict[str, RuleSet] | None = None,
