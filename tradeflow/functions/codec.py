@@ -102,8 +102,18 @@ def encode_trade(*cols: Column | str) -> Column:
 
     Null fields are omitted, NaN is written as the text ``"NaN"`` and each
     float is written with the shortest digits that read back as the same
-    32-bit value, so :func:`parse_trade` restores the fields exactly.
+    32-bit value, so :func:`parse_trade` restores the fields exactly. An
+    infinite price is written as the number ``1e39`` (or ``-1e39``), which
+    reads back as infinity; the text ``"Infinity"`` would read back as null.
     """
-    names = cols or TRADE_FIELDS
-    return F.encode(F.to_json(F.struct(*[F.col(c) if isinstance(c, str) else c
-                                         for c in names])), "UTF-8")
+    names = [c if isinstance(c, str) else c for c in (cols or TRADE_FIELDS)]
+    fields = [F.col(c) if isinstance(c, str) else c for c in names]
+    plain = F.to_json(F.struct(*fields))
+    if "price" not in names:
+        return F.encode(plain, "UTF-8")
+    price = F.col("price")
+    overflow = F.when(price > 0, F.lit(1e39)).otherwise(F.lit(-1e39))
+    widened = F.struct(*[overflow.alias("price") if n == "price" else f
+                         for n, f in zip(names, fields)])
+    text = F.when(F.abs(price) == F.lit(float("inf")), F.to_json(widened)).otherwise(plain)
+    return F.encode(text, "UTF-8")
