@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.functions.codec import TRADE_FIELDS, body_text, is_blank_body, trade_schema
+from tradeflow.functions.codec import TRADE_FIELDS, body_text, is_blank_body
 from tradeflow.functions.times import iso_instant, trade_time_forms, utc_trunc
 from tradeflow.operators.gaps import sequence_gaps
 from tradeflow.operators.parse import parse_trades as _parse

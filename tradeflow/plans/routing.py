@@ -10,11 +10,16 @@ from tradeflow.functions.routing import (DISPOSITIONS, RESERVED_DATABASES, defau
                                          default_database, normalize_name)
 from tradeflow.functions.times import utc_date
 from tradeflow.operators.parse import all_fields_null, drop_null_payloads as _drop_null
+from tradeflow.operators.parse import parse_trades
 from tradeflow.operators.route import assign_disposition as _assign
-from tradeflow.operators.validate import flag_illegal as _flag, flag_normalized
+from tradeflow.operators.validate import flag_illegal as _flag
 from tradeflow.plans.common import disposed, flagged, trades
+from tradeflow.session import new_run_dir
+from tradeflow.sinks.maintenance import record_progress, reroute_quarantined
+from tradeflow.sinks.routed import read_routed, routed_schema, write_routed
 from tradeflow.sources.bus import read_bus
 from tradeflow.sources.tables import read_table
+from tradeflow.streaming.router import disposition_schema
 
 QUARANTINED = ("undetermined", "unroutable")
 
@@ -139,8 +144,6 @@ def quarantine_with_raw_text(spark: SparkSession, root: str) -> DataFrame:
     The rows are written to the quarantine destinations (one per disposition)
     and returned as read back, so bad messages can be inspected and replayed.
     """
-    from tradeflow.session import new_run_dir
-    from tradeflow.sinks.routed import read_routed, routed_schema, write_routed
     rows = quarantined_events(spark, root).drop("tradeCaptureSystem")
     out = new_run_dir(spark, "quarantine-raw")
     write_routed(rows.withColumn("route_db", F.lit("quarantine"))
@@ -164,10 +167,6 @@ def reroute_quarantine(spark: SparkSession, root: str) -> DataFrame:
     removed from quarantine. Returns every quarantined row's old and new
     disposition and new route.
     """
-    from tradeflow.session import new_run_dir
-    from tradeflow.sinks.maintenance import reroute_quarantined
-    from tradeflow.sinks.routed import write_routed
-    from tradeflow.streaming.router import disposition_schema
     store = new_run_dir(spark, "reroute-store")
     write_routed(disposed(spark, root), store)
     report = reroute_quarantined(spark, store, disposition_schema())
@@ -205,8 +204,6 @@ def route_desk_exports(desk: DataFrame) -> DataFrame:
 
 def validate_route_desk_exports(spark: SparkSession, root: str) -> DataFrame:
     """Desk trade exports flagged, routed and written by route; read back."""
-    from tradeflow.session import new_run_dir
-    from tradeflow.sinks.routed import read_routed, routed_schema, write_routed
     cols = ["tradeId", "captured_at", "assetClass", "tradeCaptureSystem", "is_illegal",
             "disposition", "route_db", "route_collection"]
     rows = route_desk_exports(read_table(spark, root, "desk_trades"))
@@ -241,9 +238,6 @@ def resume_validated_router(bus: DataFrame, commits: DataFrame, group: str, outp
     route, then records the new progress (one commit per partition) so that a
     later restart starts after them.
     """
-    from tradeflow.operators.parse import parse_trades
-    from tradeflow.sinks.maintenance import record_progress
-    from tradeflow.sinks.routed import write_routed
     todo = uncommitted(bus, commits, group)
     rows = _assign(_flag(parse_trades(todo)))
     write_routed(rows, output_path)
@@ -254,9 +248,6 @@ def resume_validated_router(bus: DataFrame, commits: DataFrame, group: str, outp
 def resume_after_stop(spark: SparkSession, root: str,
                       group: str = "validated-router") -> DataFrame:
     """Rows a restarted validating router processes, with their verdicts and routes."""
-    from tradeflow.session import new_run_dir
-    from tradeflow.sinks.routed import read_routed
-    from tradeflow.streaming.router import disposition_schema
     base = new_run_dir(spark, "resume")
     resume_validated_router(read_bus(spark, root), read_table(spark, root, "consumer_commits"),
                             group, f"{base}/out", f"{base}/commits")

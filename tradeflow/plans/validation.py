@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.functions.codec import body_text, quoted_infinity, raw_trade
+from tradeflow.functions.codec import quoted_infinity, raw_trade
 from tradeflow.functions.routing import normalize_name
 from tradeflow.functions.rules import (BUILTIN_CATALOG, CHECK_NAMES, breaks_rules, dispatch,
                                        illegal_flag)
