@@ -196,3 +196,23 @@ def test_document_store_accepts_file_uris(scratch):
     assert store.read_all() == [{"a": 1}]
     with pytest.raises(ValueError):
         FileDocumentStore("hdfs://cluster/docs")
+
+
+def test_normalized_stream_and_publisher(spark, scratch, sf001):
+    landing, table = _bus_files(spark, sf001, scratch, parts=2)
+    out = f"{scratch}/routes"
+    S.run_to_end(S.start_validated_router(spark, "parquet", {"path": landing}, out,
+                                          f"{scratch}/ck1", normalize_classes=True))
+    back = R.read_routed(spark, out, S.disposition_schema())
+    assert back.count() == table.num_rows
+    fixed = back.where("assetClass = 'Fixed Income' and symbol = 'ILLEGAL_BOND'")
+    assert fixed.where("is_illegal is not true").count() == 0
+    bus = spark.readStream.format("parquet").schema(BUS_SCHEMA).load(landing)
+    routed = S.validated_rows(bus).where("disposition = 'routed'")
+    S.run_to_end(S.start_publisher(routed, f"{scratch}/ck2", path=f"{scratch}/msgs"))
+    msgs = spark.read.parquet(f"{scratch}/msgs")
+    batch_routed = S.validated_rows(spark.read.parquet(landing)).where("disposition = 'routed'")
+    assert msgs.count() == batch_routed.count()
+    assert msgs.where(F.col("body").isNull()).count() == 0
+    assert msgs.where(~F.col("partition_key").eqNullSafe(
+        F.get_json_object(F.col("body").cast("string"), "$.symbol"))).count() == 0

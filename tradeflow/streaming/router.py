@@ -18,7 +18,7 @@ from tradeflow.functions.codec import TRADE_FIELDS
 from tradeflow.functions.rules import RuleSet
 from tradeflow.operators.parse import parse_trades
 from tradeflow.operators.route import assign_disposition, route_unvalidated
-from tradeflow.operators.validate import flag_illegal
+from tradeflow.operators.validate import flag_illegal, flag_normalized
 from tradeflow.sinks.routed import ROUTE_COLUMNS
 from tradeflow.sources.bus import by_position, read_bus_events_stream, read_bus_stream
 
@@ -46,9 +46,16 @@ def open_bus_stream(spark: SparkSession, source_format: str, source_options: dic
 
 
 def validated_rows(bus: DataFrame, catalog: dict[str, RuleSet] | None = None,
-                   keep=POSITION) -> DataFrame:
-    """Parse, flag and route bus events (batch or stream)."""
-    return assign_disposition(flag_illegal(parse_trades(bus, keep=keep), catalog))
+                   keep=POSITION, normalize_classes: bool = False) -> DataFrame:
+    """Parse, flag and route bus events (batch or stream).
+
+    With ``normalize_classes`` the rule set is chosen by the normalised class
+    (``Fixed Income`` is judged as ``fixed_income``) instead of the exact text.
+    """
+    trades = parse_trades(bus, keep=keep)
+    if normalize_classes:
+        return assign_disposition(flag_normalized(trades, catalog).drop("rule_class"))
+    return assign_disposition(flag_illegal(trades, catalog))
 
 
 def _trigger(writer, trigger: str | None):
@@ -80,7 +87,8 @@ def start_validated_router(spark: SparkSession, source_format: str,
                            checkpoint_path: str, catalog: dict[str, RuleSet] | None = None,
                            trigger: str | None = "availableNow",
                            max_per_trigger: int | None = None,
-                           parallelism: int | None = None) -> StreamingQuery:
+                           parallelism: int | None = None,
+                           normalize_classes: bool = False) -> StreamingQuery:
     """Flagship: validate, alert and route bus events as a checkpointed stream.
 
     Alerts land only in ``alerts/illegal_trades``, undetermined and unroutable
@@ -88,9 +96,10 @@ def start_validated_router(spark: SparkSession, source_format: str,
     ``<class>/<capture system>``; all in one partitioned append per micro-batch.
     ``trigger`` is ``availableNow`` (drain what is there, then stop), ``once``,
     or a processing-time interval such as ``"30 seconds"`` for a continuous run.
+    ``normalize_classes`` opts in to choosing rules by the normalised class.
     """
     bus = open_bus_stream(spark, source_format, source_options, max_per_trigger, parallelism)
-    rows = validated_rows(bus, catalog)
+    rows = validated_rows(bus, catalog, normalize_classes=normalize_classes)
     return start_partitioned(rows, output_path, checkpoint_path, trigger)
 
 
@@ -128,6 +137,26 @@ def start_raw_copy(spark: SparkSession, source_format: str, source_options: dict
     return _trigger(writer, trigger).start()
 
 
+def start_publisher(rows: DataFrame, checkpoint_path: str, fmt: str = "parquet",
+                    path: str | None = None, options: dict[str, str] | None = None,
+                    trigger: str | None = "availableNow") -> StreamingQuery:
+    """Publish a stream of trades as JSON messages keyed by symbol.
+
+    ``kafka`` sends each message with the symbol as key (one symbol stays in
+    order on one bus partition); file formats append messages to ``path``.
+    """
+    from tradeflow.sinks.publish import to_messages
+    messages = to_messages(rows)
+    if fmt == "kafka":
+        messages = messages.select(F.col("partition_key").cast("binary").alias("key"),
+                                   F.col("body").alias("value"))
+    writer = (messages.writeStream.format(fmt).outputMode("append")
+              .option("checkpointLocation", checkpoint_path).options(**(options or {})))
+    if path:
+        writer = writer.option("path", path)
+    return _trigger(writer, trigger).start()
+
+
 def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
     """Wait for a bounded run; a stream that ends with an error raises it here."""
     finished = query.awaitTermination(timeout_seconds) if timeout_seconds else \
