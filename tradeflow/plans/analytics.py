@@ -138,11 +138,13 @@ def heavy_hitter_symbols(spark: SparkSession, root: str, support: float = 0.01)
     """Symbols holding at least ``support`` of bus traffic, in one aggregation pass.
 
     Counts are combined map-side, so the hot symbol costs one partial row per
-    task; the total is a scalar subquery, not a join.
+    task; the total is a scalar subquery over those counts, not a join.
     """
     t = trades(spark, root).where(F.col("symbol").isNotNull())
-    total = t.select(F.count(F.lit(1))).scalar()
     counts = t.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
+    # The total sums the per-symbol counts, so it reuses their shuffle instead
+    # of parsing the bus a second time.
+    total = counts.select(F.sum("_n")).scalar()
     return (counts.where(F.col("_n") >= F.lit(support) * total)
             .select("symbol", F.col("_n").cast("double").alias("approx_rows"),
                     total.alias("total")))
