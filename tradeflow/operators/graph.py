@@ -3,7 +3,10 @@
 Each round is two joins and two map-side combined aggregations over the edge
 list; lineage is cut with ``checkpoint()`` into the cluster's checkpoint folder
 every round, so a lost executor recomputes one round, not the whole history.
-The loop stops when a round changes no label; the driver only sees that count.
+Each round also lets a node take its label's own label (pointer jumping). The
+loop stops when a round changes no label; the driver only sees that count, and
+a run that has not converged within ``max_rounds`` raises instead of returning
+partial labels.
 """
 
 from __future__ import annotations
@@ -30,10 +33,17 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
                .agg(F.min("_rc").alias("_nc")))
         merged = (labels.join(new, left, "left")
                   .select(left, F.least("component", F.coalesce("_nc", "component"))
+                          .alias("component")))
+        # Pointer jumping: a node also takes its label's own label, which is in
+        # the same component and never larger, so long chains collapse in a
+        # logarithmic number of rounds instead of one hop per round.
+        hop = merged.select(F.col(left).alias("_via"), F.col("component").alias("_hop"))
+        merged = (merged.join(hop, merged["component"] == hop["_via"], "left")
+                  .select(left, F.least("component", F.coalesce("_hop", "component"))
                           .alias("component"))).checkpoint()
         changed = merged.join(labels.withColumnRenamed("component", "_old"), left) \
             .where(F.col("component") != F.col("_old")).limit(1).count()
         labels = merged
         if not changed:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
