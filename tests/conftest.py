@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import tempfile
 
@@ -42,3 +43,28 @@ def odd_dir(data_dir):
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="tradeflow-test-")
+
+
+def _utc(t):
+    if t is None:
+        return None
+    return t.astimezone(dt.timezone.utc).replace(tzinfo=None) if t.tzinfo else t
+
+
+@pytest.fixture(scope="session")
+def bus_rows(odd_dir):
+    """The odd-rows bus parsed, flagged and routed row by row in plain Python."""
+    import pyarrow.parquet as pq
+
+    from tests import brute
+    t = pq.read_table(f"{odd_dir}/bus_messages.parquet").to_pylist()
+    rows = []
+    for r in t:
+        p = brute.parse(r["body"])
+        ill = brute.flag(p)
+        disp, db, coll = brute.route(p, ill)
+        text = None if r["body"] is None else r["body"].decode("utf-8", "replace")
+        rows.append({**r, **p, "enqueued_time": _utc(r["enqueued_time"]), "is_illegal": ill,
+                     "disposition": disp, "route_db": db, "route_collection": coll,
+                     "blank": text is None or text.strip() == ""})
+    return rows

@@ -1,6 +1,5 @@
 """Analytics over current trades against plain Python on the odd-rows tables."""
 
-import datetime as dt
 import math
 import statistics
 from collections import Counter, defaultdict
@@ -13,27 +12,6 @@ from tests.test_profiles_brute import brute_time
 from tradeflow.plans import analytics, quality, routing
 
 
-def _utc(t):
-    if t is None:
-        return None
-    return t.astimezone(dt.timezone.utc).replace(tzinfo=None) if t.tzinfo else t
-
-
-@pytest.fixture(scope="module")
-def bus_rows(odd_dir):
-    t = pq.read_table(f"{odd_dir}/bus_messages.parquet").to_pylist()
-    rows = []
-    for r in t:
-        p = brute.parse(r["body"])
-        ill = brute.flag(p)
-        disp, db, coll = brute.route(p, ill)
-        text = None if r["body"] is None else r["body"].decode("utf-8", "replace")
-        rows.append({**r, **p, "enqueued_time": _utc(r["enqueued_time"]), "is_illegal": ill,
-                     "disposition": disp, "route_db": db, "route_collection": coll,
-                     "blank": text is None or text.strip() == ""})
-    return rows
-
-
 @pytest.fixture(scope="module")
 def current(bus_rows):
     best = {}
