@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import same_rows
-from tradeflow.plans import quality, routing, validation
+from tradeflow.plans import parsing, quality, routing, streams, validation
 
 CASES = [
     (quality.landed_duplicates, quality.LANDED_DUPLICATES_SQL),
@@ -14,6 +14,9 @@ CASES = [
     (quality.commit_log_anomalies, quality.COMMIT_LOG_ANOMALIES_SQL),
     (routing.validate_route_desk_exports, routing.VALIDATE_ROUTE_DESK_EXPORTS_SQL),
     (validation.rule_catalog_drift, validation.RULE_CATALOG_DRIFT_SQL),
+    (parsing.decode_bodies, parsing.DECODE_BODIES_SQL),
+    (streams.stream_source, streams.STREAM_SOURCE_SQL),
+    (quality.compact_route_store, quality.COMPACT_ROUTE_STORE_SQL),
 ]
 
 

@@ -41,3 +41,9 @@ def encode_trades(spark: SparkSession, root: str) -> DataFrame:
     """Parsed trades re-encoded as clean JSON bodies of the ten fields."""
     return trades(spark, root).select("partition_id", "sequence_number",
                                       encode_trade(*TRADE_FIELDS).alias("body"))
+
+
+# Oracle SQL (DuckDB dialect) over a view named ``bus_messages``.
+DECODE_BODIES_SQL = """
+SELECT partition_id, sequence_number, decode(body) AS body_text FROM bus_messages
+"""

@@ -298,3 +298,13 @@ def compact_route_store(spark: SparkSession, root: str) -> DataFrame:
     return kept.select(F.col("_k.doc_id").alias("doc_id"), *content,
                        *[F.col(f"_k.{c}").alias(c) for c in rest],
                        F.col("_k.stored_at").alias("stored_at"), "copies")
+
+COMPACT_ROUTE_STORE_SQL = """
+SELECT arg_min(doc_id, (stored_at, doc_id)) AS doc_id, route_db, route_collection, tradeId,
+       assetClass, tradeCaptureSystem, symbol, price, quantity, tradeType, "timestamp",
+       traderId, exchange, is_illegal, arg_min(batch_id, (stored_at, doc_id)) AS batch_id,
+       min(stored_at) AS stored_at, count(*) AS copies
+FROM route_store
+GROUP BY route_db, route_collection, tradeId, assetClass, tradeCaptureSystem, symbol, price,
+         quantity, tradeType, "timestamp", traderId, exchange, is_illegal
+"""

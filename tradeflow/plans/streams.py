@@ -180,3 +180,9 @@ def symbol_vwap_minute_stream(spark: SparkSession, root: str) -> DataFrame:
     return M.symbol_vwap_per_minute(_first_deliveries(spark, root, "vwap"))
 
 
+
+
+# Oracle SQL (DuckDB dialect): a drained stream holds exactly the landed rows.
+STREAM_SOURCE_SQL = """
+SELECT partition_id, sequence_number, enqueued_time, body FROM bus_messages
+"""
