@@ -13,6 +13,7 @@ from tradeflow.plans.routing import route_slice
 from tradeflow.session import new_run_dir
 from tradeflow.sinks import routed as R
 from tradeflow.sinks.docstore import FileDocumentStore, insert_by_route
+from tradeflow.sinks.paths import read_or_empty
 from tradeflow.sinks.publish import publish, to_messages
 from tradeflow.sources.tables import read_table
 
@@ -49,10 +50,7 @@ def alert_sink(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _read_messages(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    from tradeflow.sinks.paths import exists
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return read_or_empty(spark, path, schema)
 
 
 def republish_valid_trades(spark: SparkSession, root: str) -> DataFrame:

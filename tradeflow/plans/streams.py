@@ -17,7 +17,7 @@ from tradeflow.operators.parse import drop_null_payloads
 from tradeflow.plans.routing import disposition_counts
 from tradeflow.session import new_run_dir
 from tradeflow.sinks.docstore import FileDocumentStore
-from tradeflow.sinks.paths import exists
+from tradeflow.sinks.paths import read_or_empty
 from tradeflow.sinks.routed import ROUTE_COLUMNS, read_routed, routed_schema
 from tradeflow.streaming import monitors as M
 from tradeflow.streaming import router as S
@@ -46,9 +46,7 @@ def stream_source(spark: SparkSession, root: str, max_per_trigger: int | None =
     S.run_to_end(S.start_raw_copy(spark, "parquet", bus_files(root), out, ckpt,
                                   max_per_trigger))
     schema = "partition_id int, sequence_number bigint, enqueued_time timestamp, body binary"
-    if not exists(spark, out):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(out)
+    return read_or_empty(spark, out, schema)
 
 
 def run_validated(spark: SparkSession, root: str, catalog=None) -> tuple[str, str]:
@@ -132,9 +130,7 @@ def best_effort_raw_routing(spark: SparkSession, root: str) -> DataFrame:
                            T.StructField("status", T.StringType()),
                            T.StructField("error", T.StringType()),
                            T.StructField("batch_id", T.LongType())])
-    if not exists(spark, status_path):
-        return spark.createDataFrame([], schema).drop("batch_id")
-    return spark.read.schema(schema).parquet(status_path).drop("batch_id")
+    return read_or_empty(spark, status_path, schema).drop("batch_id")
 
 
 def route_counts_per_minute_stream(spark: SparkSession, root: str) -> DataFrame:

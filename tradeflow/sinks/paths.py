@@ -1,13 +1,20 @@
-"""File-system checks through Spark's own Hadoop configuration."""
+"""Read a written dataset that may not exist yet."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read Parquet at ``path`` with ``schema``, or an empty frame if nothing was written.
+
+    A destination that received no rows is never created, so a missing path
+    means "no rows", not an error.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise

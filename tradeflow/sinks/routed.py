@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeflow.functions.routing import ALERT_ROUTE
+from tradeflow.sinks.paths import read_or_empty
 
 ROUTE_COLUMNS = ("route_db", "route_collection")
 
@@ -70,10 +71,7 @@ def routed_schema(row_schema: T.StructType, extra_partitions=()) -> T.StructType
 def read_routed(spark: SparkSession, path: str, schema: T.StructType,
                 database: str | None = None, collection: str | None = None) -> DataFrame:
     """Read destinations back with a fixed schema; optional route filters prune folders."""
-    from tradeflow.sinks.paths import exists
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).parquet(path)
+    df = read_or_empty(spark, path, schema)
     if database is not None:
         df = df.where(F.col("route_db") == F.lit(database))
     if collection is not None:
