@@ -13,7 +13,7 @@ from tradeflow.sources.bus import read_bus
 
 def decode_bodies(spark: SparkSession, root: str) -> DataFrame:
     """Bus payloads as UTF-8 text."""
-    return P.decode_bodies(read_bus(spark, root))
+    return P.decode_bodies(read_bus(spark, root, for_parsing=False))
 
 
 def parse_trades(spark: SparkSession, root: str) -> DataFrame:

@@ -63,7 +63,7 @@ def unknown_json_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Identical payloads sent at two or more bus positions."""
-    bus = read_bus(spark, root).where(~is_blank_body("body"))
+    bus = read_bus(spark, root, for_parsing=False).where(~is_blank_body("body"))
     groups = bus.groupBy("body").agg(
         F.min(F.struct("enqueued_time", "partition_id", "sequence_number")).alias("_first"),
         F.count_distinct("partition_id", "sequence_number").alias("positions"),
@@ -80,7 +80,8 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def landed_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Bus positions landed more than once."""
-    return (read_bus(spark, root).groupBy(*POS).agg(F.count(F.lit(1)).alias("copies"))
+    return (read_bus(spark, root, for_parsing=False).groupBy(*POS)
+            .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
 
@@ -125,7 +126,7 @@ def normalize_trade_times(spark: SparkSession, root: str) -> DataFrame:
 
 def offset_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Sequence numbers missing within each bus partition's observed range."""
-    return sequence_gaps(read_bus(spark, root))
+    return sequence_gaps(read_bus(spark, root, for_parsing=False))
 
 
 def invalid_trade_types(spark: SparkSession, root: str) -> DataFrame:
@@ -137,7 +138,7 @@ def invalid_trade_types(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_volume_by_partition(spark: SparkSession, root: str) -> DataFrame:
     """Bus load per partition and UTC hour: rows, distinct positions and bytes."""
-    bus = read_bus(spark, root).select(
+    bus = read_bus(spark, root, for_parsing=False).select(
         "partition_id", "sequence_number",
         utc_trunc(F.col("enqueued_time"), 3600).alias("hour"),
         F.coalesce(F.octet_length("body"), F.lit(0)).cast("long").alias("_bytes"))
@@ -168,7 +169,7 @@ def partition_lag(spark: SparkSession, root: str) -> DataFrame:
     progress = commits.groupBy("consumer_group", "partition_id").agg(
         F.max("end_sequence_number").alias("last_committed"),
         F.max("committed_at").alias("last_commit_at"))
-    positions = read_bus(spark, root).select(*POS).distinct()
+    positions = read_bus(spark, root, for_parsing=False).select(*POS).distinct()
     latest = positions.groupBy("partition_id").agg(F.max("sequence_number").alias("latest_sequence"))
     pairs = latest.select("partition_id", "latest_sequence",
                           F.explode(groups).alias("consumer_group"))

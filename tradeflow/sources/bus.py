@@ -59,9 +59,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_bus(spark: SparkSession, root: str) -> DataFrame:
-    """The landed bus table as a batch DataFrame, spread for parsing."""
-    return spread(spark.read.parquet(table_path(root, "bus_messages")))
+def read_bus(spark: SparkSession, root: str, for_parsing: bool = True) -> DataFrame:
+    """The landed bus table as a batch DataFrame.
+
+    With ``for_parsing`` (the default) a scan with too few partitions is spread
+    over the cores first (see :func:`spread`); jobs that never parse the bodies
+    pass false and skip that shuffle.
+    """
+    df = spark.read.parquet(table_path(root, "bus_messages"))
+    return spread(df) if for_parsing else df
 
 
 def read_bus_stream(spark: SparkSession, path: str, fmt: str = "parquet",

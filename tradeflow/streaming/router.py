@@ -157,11 +157,18 @@ def start_publisher(rows: DataFrame, checkpoint_path: str, fmt: str = "parquet",
     return _trigger(writer, trigger).start()
 
 
-def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
-    """Wait for a bounded run; a stream that ends with an error raises it here."""
+def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None,
+               stop_on_timeout: bool = True) -> StreamingQuery:
+    """Wait for a run; a stream that ends with an error raises it here.
+
+    Without a timeout this waits until the query ends (a drain stops by itself;
+    a continuous router runs until stopped). With one, the wait ends after that
+    many seconds and the query is stopped, unless ``stop_on_timeout`` is false,
+    in which case it keeps running and only the wait ends.
+    """
     finished = query.awaitTermination(timeout_seconds) if timeout_seconds else \
         query.awaitTermination()
-    if finished is False:
+    if finished is False and stop_on_timeout:
         query.stop()
     if query.exception():
         raise query.exception()
