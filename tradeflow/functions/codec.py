@@ -48,6 +48,7 @@ QUOTED_INFINITY = r'"price"\s*:\s*"[+-]?(Infinity|INF)"'
 
 
 def parse_options(keep_corrupt: bool = False) -> dict[str, str]:
+    """Lenient JSON reading, optionally keeping the text of records that fail."""
     options = {"mode": "PERMISSIVE"}
     if keep_corrupt:
         options["columnNameOfCorruptRecord"] = CORRUPT_COLUMN
@@ -55,6 +56,7 @@ def parse_options(keep_corrupt: bool = False) -> dict[str, str]:
 
 
 def parse_schema(price_type: T.DataType = T.FloatType(), keep_corrupt: bool = False):
+    """The trade schema, plus the corrupt-record column when it is kept."""
     schema = trade_schema(price_type)
     if keep_corrupt:
         schema = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
@@ -106,7 +108,7 @@ def encode_trade(*cols: Column | str) -> Column:
     infinite price is written as the number ``1e39`` (or ``-1e39``), which
     reads back as infinity; the text ``"Infinity"`` would read back as null.
     """
-    names = [c if isinstance(c, str) else c for c in (cols or TRADE_FIELDS)]
+    names = list(cols or TRADE_FIELDS)
     fields = [F.col(c) if isinstance(c, str) else c for c in names]
     plain = F.to_json(F.struct(*fields))
     if "price" not in names:
