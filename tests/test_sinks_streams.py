@@ -140,13 +140,13 @@ def test_stream_dedup_equals_batch_first_delivery(spark, scratch, sf001):
 
 def test_reroute_moves_rows_without_losing_or_doubling(spark, scratch, sf001):
     from tradeflow.sinks.maintenance import reroute_quarantined
-    store = f"{scratch}/store"
+    store, next_store = f"{scratch}/store", f"{scratch}/store-next"
     rows = S.validated_rows(spark.read.parquet(f"{sf001}/bus_messages.parquet"))
     R.write_routed(rows, store)
     before = Counter((r.partition_id, r.sequence_number) for r in
                      R.read_routed(spark, store, S.disposition_schema()).collect())
-    report = reroute_quarantined(spark, store, S.disposition_schema()).collect()
-    after_df = R.read_routed(spark, store, S.disposition_schema())
+    report = reroute_quarantined(spark, store, next_store, S.disposition_schema()).collect()
+    after_df = R.read_routed(spark, next_store, S.disposition_schema())
     after = Counter((r.partition_id, r.sequence_number) for r in after_df.collect())
     assert before == after
     moved = {(r.partition_id, r.sequence_number) for r in report
@@ -155,6 +155,9 @@ def test_reroute_moves_rows_without_losing_or_doubling(spark, scratch, sf001):
     still_q = {(r.partition_id, r.sequence_number)
                for r in after_df.where("route_db = 'quarantine'").collect()}
     assert not (moved & still_q)
+    unchanged = Counter((r.partition_id, r.sequence_number) for r in
+                        R.read_routed(spark, store, S.disposition_schema()).collect())
+    assert unchanged == before
 
 
 def test_resume_records_progress(spark, scratch, sf001):
@@ -216,23 +219,3 @@ def test_normalized_stream_and_publisher(spark, scratch, sf001):
     assert msgs.where(F.col("body").isNull()).count() == 0
     assert msgs.where(~F.col("partition_key").eqNullSafe(
         F.get_json_object(F.col("body").cast("string"), "$.symbol"))).count() == 0
-
-
-def test_reroute_rerun_after_crash_between_steps(spark, scratch, sf001):
-    from tradeflow.operators.validate import flag_normalized
-    from tradeflow.sinks.maintenance import reroute_quarantined
-    store = f"{scratch}/store"
-    rows = S.validated_rows(spark.read.parquet(f"{sf001}/bus_messages.parquet"))
-    R.write_routed(rows, store)
-    before = Counter((r.partition_id, r.sequence_number) for r in
-                     R.read_routed(spark, store, S.disposition_schema()).collect())
-    # First step of a run that then crashed: moved rows appended, quarantine untouched.
-    q = R.read_routed(spark, store, S.disposition_schema(), database="quarantine").checkpoint()
-    moved = assign_disposition(flag_normalized(q.drop("is_illegal", "disposition",
-                                                      *R.ROUTE_COLUMNS)).drop("rule_class"))
-    moved = moved.where("disposition not in ('undetermined', 'unroutable')")
-    R.write_routed(moved.select(*S.disposition_schema().fieldNames()), store)
-    reroute_quarantined(spark, store, S.disposition_schema()).collect()
-    after = Counter((r.partition_id, r.sequence_number) for r in
-                    R.read_routed(spark, store, S.disposition_schema()).collect())
-    assert after == before

@@ -162,14 +162,15 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
 def reroute_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined events re-judged with class normalisation switched on.
 
-    The bus is first routed into a store the usual way; quarantined rows that
-    now get a verdict and a route are moved to their new destinations and
-    removed from quarantine. Returns every quarantined row's old and new
-    disposition and new route.
+    The bus is first routed into a store the usual way. The next store version
+    then holds quarantined rows that now get a verdict and a route in their new
+    destinations, and no longer in quarantine. Returns every quarantined row's
+    old and new disposition and new route.
     """
-    store = new_run_dir(spark, "reroute-store")
-    write_routed(disposed(spark, root), store)
-    report = reroute_quarantined(spark, store, disposition_schema())
+    base = new_run_dir(spark, "reroute")
+    write_routed(disposed(spark, root), f"{base}/store-v1")
+    report = reroute_quarantined(spark, f"{base}/store-v1", f"{base}/store-v2",
+                                 disposition_schema())
     return report.select(*POS, "tradeId", "old_disposition", "new_disposition", "route_db",
                          "route_collection")
 
