@@ -64,14 +64,16 @@ def republish_valid_trades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_desk_trades(spark: SparkSession, root: str) -> DataFrame:
-    """Desk exports published as JSON messages keyed by symbol, read back."""
+    """Desk exports published as JSON messages keyed by symbol, read back.
+
+    ``tradeId`` and ``captured_at`` travel next to each message so a consumer
+    can match it to its export row.
+    """
     out = new_run_dir(spark, "desk-publish")
     desk = read_table(spark, root, "desk_trades")
-    publish(to_messages(desk, carry=("captured_at",)), "parquet", out)
-    msgs = _read_messages(spark, out, "captured_at timestamp, partition_key string, body binary")
-    from tradeflow.functions.codec import body_text, raw_trade
-    return msgs.select(raw_trade(body_text("body"))["tradeId"].alias("tradeId"),
-                       "captured_at", "partition_key", "body")
+    publish(to_messages(desk, carry=("tradeId", "captured_at")), "parquet", out)
+    return _read_messages(spark, out, "tradeId string, captured_at timestamp, "
+                                      "partition_key string, body binary")
 
 
 def tolerant_sink(spark: SparkSession, root: str) -> DataFrame:
