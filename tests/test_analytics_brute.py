@@ -239,3 +239,21 @@ def test_publisher_quality_and_daily_rates(spark, odd_dir, bus_rows):
     got_d = {(r.day, r.assetClass): [r.rows, r.alerts, r.quarantined, r.routed]
              for r in routing.daily_alert_rate_by_class(spark, odd_dir).collect()}
     assert got_d == {k: list(map(int, v)) for k, v in daily.items()}
+
+
+def test_capture_system_latency(spark, odd_dir, bus_rows):
+    delays = defaultdict(list)
+    for r in bus_rows:
+        form, instant = brute_time(r["timestamp"])
+        if form == "iso":
+            delays[r["tradeCaptureSystem"]].append((r["enqueued_time"] - instant).total_seconds())
+    got = {r.tradeCaptureSystem: r for r in quality.capture_system_latency(spark, odd_dir).collect()}
+    assert set(got) == set(delays)
+    for k, d in delays.items():
+        r = got[k]
+        assert (r.rows, r.late_rows, r.ahead_rows) == \
+            (len(d), sum(x > 3600 for x in d), sum(x < 0 for x in d))
+        ordered = sorted(d)
+        # Small groups fit the sketch whole, so the estimates are exact ranks.
+        assert math.isclose(r.p50_delay_seconds, ordered[max(0, math.ceil(0.5 * len(d)) - 1)])
+        assert math.isclose(r.p99_delay_seconds, ordered[max(0, math.ceil(0.99 * len(d)) - 1)])

@@ -309,3 +309,26 @@ FROM route_store
 GROUP BY route_db, route_collection, tradeId, assetClass, tradeCaptureSystem, symbol, price,
          quantity, tradeType, "timestamp", traderId, exchange, is_illegal
 """
+
+
+def capture_system_latency(spark: SparkSession, root: str,
+                           late_seconds: float = 3600.0) -> DataFrame:
+    """How long trades take to reach the bus, per raw capture system.
+
+    Over bus rows whose trade timestamp is in the agreed ISO form: rows, the
+    median and 99th-percentile delay between the trade and its enqueue time
+    (seconds, estimated from mergeable quantile sketches), rows later than
+    ``late_seconds``, and rows enqueued before their own trade time (clock skew).
+    """
+    t = trades(spark, root, keep=BUS_META).withColumn("trade_time",
+                                                      iso_instant(F.col("timestamp")))
+    delay = ((F.unix_micros("enqueued_time") - F.unix_micros("trade_time")) / F.lit(1e6)) \
+        .cast("double")
+    rows = t.where(F.col("trade_time").isNotNull()).withColumn("_delay", delay)
+    q = rows.groupBy("tradeCaptureSystem").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.percentile_approx("_delay", [0.5, 0.99], 10_000).alias("_q"),
+        F.count(F.when(F.col("_delay") > F.lit(float(late_seconds)), 1)).alias("late_rows"),
+        F.count(F.when(F.col("_delay") < 0, 1)).alias("ahead_rows"))
+    return q.select("tradeCaptureSystem", "rows", F.col("_q")[0].alias("p50_delay_seconds"),
+                    F.col("_q")[1].alias("p99_delay_seconds"), "late_rows", "ahead_rows")
