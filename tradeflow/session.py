@@ -46,13 +46,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     It comes from ``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``;
     a job refuses to run without one rather than fall back to a local folder.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = sc.getConf().get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) read the setting.
+        sc = None
+    if sc is None:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+    else:
+        root = sc.getCheckpointDir()
+        if not root:
+            root = sc.getConf().get("spark.checkpoint.dir", None)
+            if root:
+                sc.setCheckpointDir(root)
+                root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by the cluster; "
