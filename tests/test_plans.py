@@ -38,3 +38,29 @@ def test_resume_processes_exactly_the_uncommitted_rows(spark, odd_dir):
     got = sorted((r.partition_id, r.sequence_number)
                  for r in routing.resume_after_stop(spark, odd_dir).collect())
     assert got == want
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from tradeflow.plans import quality
+
+    def fingerprint():
+        t = quality.normalize_trade_times(spark, odd_dir)
+        d = routing.daily_alert_rate_by_class(spark, odd_dir)
+        h = quality.hourly_volume_by_partition(spark, odd_dir)
+        return (
+            t.agg(F.bit_xor(F.xxhash64("partition_id", "sequence_number", "time_form",
+                                       F.unix_micros("trade_time")))).first()[0],
+            d.agg(F.bit_xor(F.xxhash64(F.col("day").cast("string"), "assetClass", "rows")))
+            .first()[0],
+            h.agg(F.bit_xor(F.xxhash64("partition_id", F.unix_micros("hour"), "rows")))
+            .first()[0])
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    utc = fingerprint()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert fingerprint() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
