@@ -107,3 +107,14 @@ def test_review_backlog_matches_python(spark, odd_dir):
     want = {t: len(pending.get(t, ())) for t in alerted if t not in done}
     got = {r.tradeId: r.pending_reviews for r in analytics.review_backlog(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_upsert_route_changes_balance(spark, sf001):
+    from tradeflow.plans import analytics
+    rows = analytics.upsert_route_changes(spark, sf001).collect()
+    store = spark.read.parquet(f"{sf001}/route_store.parquet").count()
+    merged = analytics.upsert_routed_trades(spark, sf001).count()
+    assert sum(r.docs_before for r in rows) == store
+    assert sum(r.docs_after for r in rows) == merged
+    for r in rows:
+        assert r.docs_after == r.docs_before + r.added - r.removed

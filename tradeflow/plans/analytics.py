@@ -265,3 +265,29 @@ def upsert_routed_trades(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "store-version")
     write_routed(merged, out, mode="overwrite")
     return read_routed(spark, out, routed_schema(merged.schema)).select(*merged.columns)
+
+
+def route_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per route: documents before and after, and how many were added and removed.
+
+    Documents are matched by ``doc_id``; a document that changed route counts
+    as removed from its old route and added to its new one.
+    """
+    keys = ["route_db", "route_collection", "doc_id"]
+    b = before.select(*keys).withColumn("_b", F.lit(1))
+    a = after.select(*keys).withColumn("_a", F.lit(1))
+    j = b.join(a, keys, "full_outer")
+    return j.groupBy("route_db", "route_collection").agg(
+        F.count(F.col("_b")).alias("docs_before"),
+        F.count(F.col("_a")).alias("docs_after"),
+        F.count(F.when(F.col("_b").isNull(), 1)).alias("added"),
+        F.count(F.when(F.col("_a").isNull(), 1)).alias("removed"))
+
+
+def upsert_route_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What merging the latest bus versions would change in each route of the store."""
+    cur = current_trades(spark, root)
+    unkeyed = assign_disposition(flag_illegal(
+        trades(spark, root).where(F.col("tradeId").isNull())))
+    store = read_table(spark, root, "route_store")
+    return route_changes(store, upsert_store(store, cur, unkeyed))
