@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.llm import tokens
+from tradeflow.llm.near_duplicates import near_duplicate_groups
 from tradeflow.sources.tables import read_table
 
 
@@ -33,3 +34,8 @@ def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | N
     counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                           tokens.count_tokens(spark, F.col("text"), tokenizer).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def near_duplicate_documents(spark: SparkSession, root: str, shingle_words: int = 4, percent: int = 80) -> DataFrame:
+    """Groups of near-copies among all documents, and which one of each group to keep."""
+    return near_duplicate_groups(read_table(spark, root, "documents"), shingle_words, percent)
