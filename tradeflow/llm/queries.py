@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.llm import tokens
+from tradeflow.llm.language import fit_language_model, predict_language
+from tradeflow.llm.line_dedup import drop_repeated_lines
 from tradeflow.llm.near_duplicates import near_duplicate_groups
 from tradeflow.sources.tables import read_table
 
@@ -39,3 +41,18 @@ def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | N
 def near_duplicate_documents(spark: SparkSession, root: str, shingle_words: int = 4, percent: int = 80) -> DataFrame:
     """Groups of near-copies among all documents, and which one of each group to keep."""
     return near_duplicate_groups(read_table(spark, root, "documents"), shingle_words, percent)
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that an earlier document has; digest of what stays."""
+    cleaned = drop_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped",
+                          F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_language_model(docs.where(~held_out))
+    return predict_language(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
