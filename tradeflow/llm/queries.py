@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.llm import tokens
+from tradeflow.llm.decontamination import find_benchmark_items
 from tradeflow.llm.language import fit_language_model, predict_language
 from tradeflow.llm.line_dedup import drop_repeated_lines
 from tradeflow.llm.near_duplicates import near_duplicate_groups
+from tradeflow.llm.url_filter import judge_urls
 from tradeflow.sources.tables import read_table
 
+#: Site rules of the corpus: whole top-level domains and sections, and exceptions from them.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def encoded_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again; digests of the ids and of the decoded text."""
@@ -56,3 +61,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = fit_language_model(docs.where(~held_out))
     return predict_language(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, with how closely they match it; one row a pair."""
+    return find_benchmark_items(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages to crawl or drop by their URL alone."""
+    return judge_urls(read_table(spark, root, "pages").select("page_id", "url"), URL_RULES).drop("url")
