@@ -14,6 +14,7 @@ from tradeflow.llm import tokens
 from tradeflow.llm.decontamination import find_benchmark_items
 from tradeflow.llm.language import fit_language_model, predict_language
 from tradeflow.llm.line_dedup import drop_repeated_lines
+from tradeflow.llm.main_text import fit_main_text_model, main_text
 from tradeflow.llm.near_duplicates import near_duplicate_groups
 from tradeflow.llm.url_filter import judge_urls
 from tradeflow.sources.tables import read_table
@@ -71,3 +72,11 @@ def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which pages to crawl or drop by their URL alone."""
     return judge_urls(read_table(spark, root, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every page without what surrounds it."""
+    pages = read_table(spark, root, "pages")
+    model = fit_main_text_model(pages)
+    return (pages.select("page_id", "url", main_text(spark, F.col("html"), model).alias("text"))
+            .withColumn("n_chars", F.char_length("text").cast("long")))
