@@ -16,6 +16,7 @@ from tradeflow.llm.language import fit_language_model, predict_language
 from tradeflow.llm.line_dedup import drop_repeated_lines
 from tradeflow.llm.main_text import fit_main_text_model, main_text
 from tradeflow.llm.near_duplicates import near_duplicate_groups
+from tradeflow.llm.search import build_index, search
 from tradeflow.llm.url_filter import judge_urls
 from tradeflow.sources.tables import read_table
 
@@ -80,3 +81,13 @@ def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
     model = fit_main_text_model(pages)
     return (pages.select("page_id", "url", main_text(spark, F.col("html"), model).alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
+
+
+def similar_documents(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The best matches in the whole corpus for each document whose id is divisible by 50.
+
+    The document's whole text is the query; the document itself is among the results.
+    """
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    queries = docs.where("doc_id % 50 = 0").withColumnRenamed("doc_id", "query_id")
+    return search(build_index(docs), queries, k)
