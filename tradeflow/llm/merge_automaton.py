@@ -26,7 +26,7 @@ import json
 NEVER = 1 << 60
 # Marks the end of a word in tokens that have one. No UTF-8 text has this byte, so its own token goes.
 WORD_END = b"\xff"
-_REMEMBERED = 1 << 18
+_REMEMBERED = 1 << 17
 
 
 def _byte_of_char() -> dict[str, int]:
@@ -39,9 +39,7 @@ def _byte_of_char() -> dict[str, int]:
 
 class MergeAutomaton:
     def __init__(self, vocabulary: dict[bytes, int], merges: list[tuple[bytes, bytes]]):
-        self.labels = [b""] * (max(vocabulary.values()) + 1)
-        for label, token in vocabulary.items():
-            self.labels[token] = label
+        self.labels = arc_labels(vocabulary, {})
         # Of each left token: the right tokens that it merges with, and the merges' ranks.
         self._partners: dict[int, dict[int, int]] = {}
         # The tokens that stand at the end and at the beginning of each token while it is
@@ -157,14 +155,10 @@ class MergeAutomaton:
                 return count[start] + 1
         return -1
 
-    def spell(self, tokens) -> bytes:
-        """Decode: the arc labels along the path, one after another."""
-        return b"".join(map(self.labels.__getitem__, tokens))
 
-
-def from_tokenizer_json(content: str | bytes) -> tuple[MergeAutomaton, dict[str, int], bytes]:
-    """The automaton of a byte-level BPE file of the tokenizers library, its special tokens, and
-    the mark that ends a word (empty if its tokens have none)."""
+def read_tokenizer_json(content: str | bytes) -> tuple[dict[bytes, int], list[tuple[bytes, bytes]], dict[str, int], bytes]:
+    """What a byte-level BPE file of the tokenizers library holds: labels with their ids, merges in
+    order, special tokens, and the mark that ends a word (empty if its tokens have none)."""
     spec = json.loads(content)
     model, byte = spec["model"], _byte_of_char()
     suffix = model.get("end_of_word_suffix") or ""
@@ -179,8 +173,17 @@ def from_tokenizer_json(content: str | bytes) -> tuple[MergeAutomaton, dict[str,
     if suffix:
         vocabulary.pop(WORD_END, None)
     pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
-    automaton = MergeAutomaton(vocabulary, [(label(a), label(b)) for a, b in pairs])
-    for text, token in special.items():
-        automaton.labels.extend([b""] * (token + 1 - len(automaton.labels)))
-        automaton.labels[token] = text.encode()
-    return automaton, special, WORD_END if suffix else b""
+    return vocabulary, [(label(a), label(b)) for a, b in pairs], special, WORD_END if suffix else b""
+
+
+def arc_labels(vocabulary: dict[bytes, int], special: dict[str, int]) -> list[bytes]:
+    """The bytes that each token id stands for."""
+    labels = [b""] * (max([*vocabulary.values(), *special.values()], default=-1) + 1)
+    for label, token in [*vocabulary.items(), *((text.encode(), token) for text, token in special.items())]:
+        labels[token] = label
+    return labels
+
+
+def spell(labels: list[bytes], tokens) -> bytes:
+    """Decode: the labels of the arcs along a path, one after another."""
+    return b"".join(map(labels.__getitem__, tokens))

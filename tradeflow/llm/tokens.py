@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.llm.merge_automaton import WORD_END, from_tokenizer_json
+from tradeflow.llm.merge_automaton import WORD_END, MergeAutomaton, arc_labels, read_tokenizer_json, spell
 
 _REMEMBERED_WORDS = 1 << 18
 _CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
@@ -57,7 +57,8 @@ class Encoder:
     """Token ids and counts of whole texts; remembers frequent words up to a fixed number."""
 
     def __init__(self, content: bytes):
-        self.automaton, self.special, self._end = from_tokenizer_json(content)
+        vocabulary, merges, self.special, self._end = read_tokenizer_json(content)
+        self.automaton = MergeAutomaton(vocabulary, merges)
         self.word_ends = bool(self._end)
         self.split = _splitter(_WORDS if self.word_ends else _SPACED)
         self._special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
@@ -101,10 +102,6 @@ class Encoder:
             return (self.special[word],)
         return tuple(self.automaton.path(word.encode() + self._end))
 
-    def decode(self, ids) -> str:
-        data = self.automaton.spell(ids)
-        return data.replace(WORD_END, b" ").decode("utf-8", "replace") if self.word_ends else data.decode("utf-8", "replace")
-
     def _count_word(self, word: str) -> int:
         if word in self.special:
             return 1
@@ -150,14 +147,25 @@ class Encoder:
         return start + fits, total[whole] + inside[fits]
 
 
+class Decoder:
+    """Texts of token ids. A word's end becomes a blank; bytes that are no UTF-8 become U+FFFD."""
+
+    def __init__(self, content: bytes):
+        vocabulary, _, special, _ = read_tokenizer_json(content)
+        self.labels = [label.replace(WORD_END, b" ") if len(label) > 1 else label for label in arc_labels(vocabulary, special)]
+
+    def decode(self, ids) -> str:
+        return spell(self.labels, ids).decode("utf-8", "replace")
+
+
 @lru_cache(maxsize=2)
-def _encoder(content: bytes) -> Encoder:
-    return Encoder(content)
+def _made(kind: type, content: bytes):
+    return kind(content)
 
 
-def _shipped(spark: SparkSession, content: bytes):
+def _shipped(spark: SparkSession, content: bytes, kind: type = Encoder):
     held = spark.sparkContext.broadcast(content)
-    return lambda: _encoder(held.value)
+    return lambda: _made(kind, held.value)
 
 
 def _list_array(values: list[np.ndarray]) -> pa.Array:
@@ -181,10 +189,10 @@ def encode(spark: SparkSession, text: Column, tokenizer: bytes) -> Column:
 
 def decode(spark: SparkSession, ids: Column, tokenizer: bytes) -> Column:
     """The text that token ids spell; bytes that are no UTF-8 become U+FFFD, a null gives an empty text."""
-    encoder = _shipped(spark, tokenizer)
+    decoder = _shipped(spark, tokenizer, Decoder)
 
     def run(ids: pa.Array) -> pa.Array:
-        own = encoder()
+        own = decoder()
         return pa.array([own.decode(x.as_py() or ()) for x in ids], pa.string())
 
     run.__annotations__ = {"ids": pa.Array, "return": pa.Array}
