@@ -1,8 +1,8 @@
 """Find benchmark items inside documents, also when words were added, dropped or changed.
 
 1. Both sides become sequences of word hashes. A document that holds an item with at most one word
-   in five edited shares a run of three words with it. Each shared run places a window of the
-   item's length on the document.
+   in five edited shares runs of three words with it. Where there are enough of them, each places a
+   window of the item's length on the document.
 2. Windows and items are embedded by a CGK random walk: a reader steps through the sequence, and at
    each step random bits, fixed for the step and the word, say whether it moves on. Few edits in
    the sequence then mean few differences, place by place, in the two walks.
@@ -48,6 +48,8 @@ class Benchmark:
         place = np.concatenate([np.empty(0, np.int64), *(np.arange(len(r)) for r in runs)])
         order = np.argsort(value, kind="stable")
         self.run, self.run_item, self.run_place = value[order], item[order], place[order]
+        self.seen = np.zeros(1 << 20, bool)
+        self.seen[(self.run >> np.uint64(44)).astype(np.int64)] = True
         self.hashed = _walk_hashes(self.words, self.size)
 
 
@@ -98,39 +100,54 @@ def _distance_within(item: np.ndarray, text: np.ndarray, most: int) -> int | Non
     return int(best) if best <= most else None
 
 
-def _find(words: Words, bench: Benchmark) -> Iterator[tuple[int, int, int, int]]:
-    """Text number, item number, place of the match in words, and edits."""
-    n = len(words.hash) - RUN + 1
-    if n <= 0 or not len(bench.run):
-        return
-    run = _runs(words.hash)
-    low = np.searchsorted(bench.run, run)
-    seen = np.flatnonzero((bench.run[np.minimum(low, len(bench.run) - 1)] == run) & (words.doc[:n] == words.doc[RUN - 1:]))
-    count = np.searchsorted(bench.run, run[seen], "right") - low[seen]
-    at = np.repeat(seen, count)
-    entry = np.repeat(low[seen], count) + np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count)
-    item, doc = bench.run_item[entry], words.doc[at]
-    first, last = words.first[doc], words.first[doc + 1]
-    start = np.clip(at - bench.run_place[entry], first, last)
-    windows = np.unique(np.stack([doc, item, start], axis=1), axis=0)
-    exact: set[tuple[int, int]] = set()
-    # Windows are embedded in batches, so that many of them take little memory.
-    for part in np.array_split(windows, len(windows) // 20_000 + 1):
-        if not len(part):
-            continue
-        stop = np.minimum(part[:, 2] + bench.size[part[:, 1]], words.first[part[:, 0] + 1])
-        hashed = _walk_hashes([words.hash[a:b] for a, b in zip(part[:, 2], stop)], bench.size[part[:, 1]])
-        near = (hashed == bench.hashed[part[:, 1]]).any(axis=1)
-        for (d, i, s), e in zip(part[near].tolist(), stop[near].tolist()):
-            if (d, i) in exact:
+class _Windows:
+    """Windows of documents that may hold an item, gathered over many texts and checked together."""
+
+    def __init__(self, bench: Benchmark):
+        self.bench, self.held = bench, []
+
+    def add(self, words: Words, ids: list) -> None:
+        bench, n = self.bench, len(words.hash) - RUN + 1
+        if n <= 0 or not len(bench.run):
+            return
+        run = _runs(words.hash)
+        maybe = np.flatnonzero(bench.seen[(run >> np.uint64(44)).astype(np.int64)])
+        low = np.searchsorted(bench.run, run[maybe])
+        same = ((bench.run[np.minimum(low, len(bench.run) - 1)] == run[maybe])
+                & (words.doc[maybe] == words.doc[maybe + RUN - 1]))
+        seen, low = maybe[same], low[same]
+        count = np.searchsorted(bench.run, run[seen], "right") - low
+        at = np.repeat(seen, count)
+        entry = np.repeat(low, count) + np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count)
+        item, doc = bench.run_item[entry], words.doc[at]
+        # An edit takes away three runs at most, so a match shares at least this many with its item.
+        _, pair, shared = np.unique(doc * len(bench.ids) + item, return_inverse=True, return_counts=True)
+        enough = shared[pair] >= np.maximum(bench.size[item] - RUN + 1 - RUN * bench.edits[item], 1)
+        at, entry, item, doc = at[enough], entry[enough], item[enough], doc[enough]
+        start = np.clip(at - bench.run_place[entry], words.first[doc], words.first[doc + 1])
+        for d, i, s in np.unique(np.stack([doc, item, start], axis=1), axis=0).tolist():
+            first, last, slack = int(words.first[d]), int(words.first[d + 1]), int(bench.edits[i])
+            a, b = max(s - slack, first), min(s + int(bench.size[i]) + slack, last)
+            self.held.append((ids[d], i, s - first, s - a, words.hash[a:b].copy()))
+
+    def matches(self) -> list[tuple[int, int, int, int, int]]:
+        """Document, item, edits, the item's words and place of the held windows that match; then none is held."""
+        held, bench, out = self.held, self.bench, []
+        self.held = []
+        item = np.array([h[1] for h in held], np.int64)
+        size = bench.size[item]
+        hashed = _walk_hashes([h[4][h[3]:h[3] + n] for h, n in zip(held, size.tolist())], size)
+        exact: set[tuple[int, int]] = set()
+        for k in np.flatnonzero((hashed == bench.hashed[item]).any(axis=1)):
+            doc, i, place, _, text = held[k]
+            if (doc, i) in exact:
                 continue
-            slack = int(bench.edits[i])
-            a, b = max(s - slack, int(words.first[d])), min(e + slack, int(words.first[d + 1]))
-            edits = _distance_within(bench.words[i], words.hash[a:b], slack)
+            edits = _distance_within(bench.words[i], text, int(bench.edits[i]))
             if edits is not None:
                 if not edits:
-                    exact.add((d, i))
-                yield d, i, s - int(words.first[d]), edits
+                    exact.add((doc, i))
+                out.append((doc, int(bench.ids[i]), edits, int(bench.size[i]), place))
+        return out
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edits_percent: int = 20) -> DataFrame:
@@ -151,19 +168,23 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edits_percent: i
     schema = "doc_id long, item_id long, edits long, n_words long, place long"
     found, block = None, []
 
+    def batch_of(rows: list) -> pa.RecordBatch:
+        columns = list(zip(*rows)) or [()] * 5
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
+                                          ["doc_id", "item_id", "edits", "n_words", "place"])
+
     def search(rows: list) -> DataFrame:
         held = spark.sparkContext.broadcast(Benchmark([r.item_id for r in rows], [r.text for r in rows], edits_percent))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            bench = held.value
+            windows = _Windows(held.value)
             for batch in batches:
                 ids = batch.column(0).to_pylist()
                 for first, blobs in chunks([t.lower() for t in batch.column(1).to_pylist()]):
-                    hits = [(ids[first + d], int(bench.ids[i]), edits, int(bench.size[i]), place)
-                            for d, i, place, edits in _find(Words(blobs), bench)]
-                    if hits:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*hits)],
-                                                         ["doc_id", "item_id", "edits", "n_words", "place"])
+                    windows.add(Words(blobs), ids[first:first + len(blobs)])
+                    if len(windows.held) > 20_000:
+                        yield batch_of(windows.matches())
+            yield batch_of(windows.matches())
         return docs.mapInArrow(run, schema)
 
     for row in items.toLocalIterator():
