@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -14,7 +15,7 @@ def line_key(line: Column) -> Column:
     return F.translate(F.trim(line, F.lit(" \t\n\x0b\x0c\r")), _UPPER, _LOWER)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def _without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
     out = []
     for text, places in zip(texts, dropped):

@@ -23,7 +23,7 @@ from tradeflow.llm.text import Words, chunks
 from tradeflow.session import checkpoint_root
 
 K1, B = 1.2, 0.75
-SHARD_DOCUMENTS, SHARD_POSTINGS = 8192, 4_000_000
+SHARD_DOCUMENTS, SHARD_POSTINGS = 4096, 2_000_000
 RUN_DOCUMENTS = 256
 #: Terms in more than one of so many documents are scored as a matrix, the rarer ones by posting.
 COMMON = 64
