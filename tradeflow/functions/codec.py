@@ -49,7 +49,7 @@ QUOTED_INFINITY = r'"price"\s*:\s*"[+-]?(Infinity|INF)"'
 
 def parse_options(keep_corrupt: bool = False) -> dict[str, str]:
     """Lenient JSON reading, optionally keeping the text of records that fail."""
-    options = {"mode": "PERMISSIVE"}
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
     if keep_corrupt:
         options["columnNameOfCorruptRecord"] = CORRUPT_COLUMN
     return options

@@ -219,6 +219,10 @@ def resume_points(commits: DataFrame, group: str) -> DataFrame:
             .agg(F.max("end_sequence_number").alias("_resume")))
 
 
+#: Bus partitions up to which their resume points are broadcast.
+MAX_BROADCAST_PARTITIONS = 100_000
+
+
 def uncommitted(bus: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Bus rows after their partition's resume point (all rows of uncommitted partitions).
 
@@ -226,6 +230,9 @@ def uncommitted(bus: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     for what it has not processed.
     """
     points = resume_points(commits, group)
+    # One row a bus partition; without a broadcast the join would shuffle all bodies by partition.
+    if points.count() <= MAX_BROADCAST_PARTITIONS:
+        points = F.broadcast(points)
     return (bus.join(points, "partition_id", "left")
             .where(F.col("_resume").isNull() | (F.col("sequence_number") > F.col("_resume")))
             .drop("_resume"))
@@ -237,13 +244,18 @@ def resume_validated_router(bus: DataFrame, commits: DataFrame, group: str, outp
 
     Processes only events after each partition's resume point, writes them by
     route, then records the new progress (one commit per partition) so that a
-    later restart starts after them.
+    later restart starts after them. Events that the output already has are skipped, so a restart
+    repeated after a crash before its commit adds nothing.
     """
+    spark = bus.sparkSession
     todo = uncommitted(bus, commits, group)
-    rows = _assign(_flag(parse_trades(todo)))
-    write_routed(rows, output_path)
-    written = bus.sparkSession.read.parquet(output_path).select(*POS)
-    record_progress(written, commits_path, group, commits)
+    written = read_routed(spark, output_path, disposition_schema()).select(*POS)
+    if written.isEmpty():
+        fresh = todo
+    else:
+        fresh = todo.join(written.distinct(), list(POS), "left_anti")
+    write_routed(_assign(_flag(parse_trades(fresh))), output_path)
+    record_progress(read_routed(spark, output_path, disposition_schema()).select(*POS), commits_path, group, commits)
 
 
 def resume_after_stop(spark: SparkSession, root: str,

@@ -27,8 +27,11 @@ POS = ("partition_id", "sequence_number")
 
 
 def bus_files(root: str) -> dict[str, str]:
-    """Source options for the landed bus table under ``root``."""
-    return {"path": root, "pathGlobFilter": "bus_messages.parquet"}
+    """Source options for the landed bus table under ``root``, one file or a folder of part files.
+
+    A stream takes a single file only through a pattern; this one matches nothing else.
+    """
+    return {"path": f"{root.rstrip('/')}/bus_messages.parque[t]"}
 
 
 def _parallelism(spark: SparkSession) -> int:
@@ -133,17 +136,22 @@ def best_effort_raw_routing(spark: SparkSession, root: str) -> DataFrame:
     return read_or_empty(spark, status_path, schema).drop("batch_id")
 
 
+def _updates(spark: SparkSession, base: str, stream: DataFrame) -> DataFrame:
+    """What an update stream wrote; no rows if the bus had none."""
+    schema = T.StructType([*stream.schema.fields, T.StructField("batch_id", T.LongType())])
+    return read_or_empty(spark, f"{base}/updates", schema)
+
+
 def route_counts_per_minute_stream(spark: SparkSession, root: str) -> DataFrame:
     """Running counts per minute of bus time, disposition and route (current values)."""
     base = new_run_dir(spark, "route-counts")
     bus = S.open_bus_stream(spark, "parquet", bus_files(root),
                              parallelism=_parallelism(spark))
     rows = S.validated_rows(bus, keep=(*POS, "enqueued_time"))
-    q = M.start_update_stream(M.route_counts_per_minute(rows), f"{base}/updates",
-                              f"{base}/checkpoint")
-    S.run_to_end(q)
+    counts = M.route_counts_per_minute(rows)
+    S.run_to_end(M.start_update_stream(counts, f"{base}/updates", f"{base}/checkpoint"))
     keys = ["window_start", "disposition", "route_db", "route_collection"]
-    cur = M.current_values(spark.read.parquet(f"{base}/updates"), keys)
+    cur = M.current_values(_updates(spark, base, counts), keys)
     return cur.withColumn("window_end", F.timestamp_micros(
         F.unix_micros("window_start") + F.lit(60_000_000))).select(
         "window_start", "window_end", "disposition", "route_db", "route_collection", "rows")
@@ -154,9 +162,9 @@ def _first_deliveries(spark: SparkSession, root: str, label: str) -> DataFrame:
     bus = S.open_bus_stream(spark, "parquet", bus_files(root),
                              parallelism=_parallelism(spark))
     rows = S.validated_rows(bus, keep=(*POS, "enqueued_time"))
-    q = M.start_update_stream(M.first_deliveries(rows), f"{base}/updates", f"{base}/checkpoint")
-    S.run_to_end(q)
-    return M.deduplicated_rows(spark.read.parquet(f"{base}/updates"))
+    first = M.first_deliveries(rows)
+    S.run_to_end(M.start_update_stream(first, f"{base}/updates", f"{base}/checkpoint"))
+    return M.deduplicated_rows(_updates(spark, base, first))
 
 
 def dedup_stream_by_trade_id(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.functions.codec import quoted_infinity, raw_trade
 from tradeflow.functions.routing import normalize_name
 from tradeflow.functions.rules import (BUILTIN_CATALOG, CHECK_NAMES, breaks_rules, dispatch,
                                        illegal_flag)
@@ -106,13 +105,8 @@ def rule_bypass_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def float_precision_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Trades whose verdict differs between a 32-bit and a 64-bit price."""
-    t = trades(spark, root, extra=("body_text",))
-    double_price = raw_trade(F.col("body_text"), T.DoubleType())["price"]
-    t = t.withColumn("price_double", double_price)
-    t = t.withColumn("price_double", F.when(quoted_infinity(F.col("price_double"),
-                                                            F.col("body_text")),
-                                            F.lit(None).cast("double"))
-                     .otherwise(F.col("price_double")))
+    t = trades(spark, root, price_type=T.DoubleType()).withColumn("price_double", F.col("price")) \
+        .withColumn("price", F.col("price_double").cast("float"))
     out = (t.withColumn("is_illegal_float", illegal_flag())
            .withColumn("is_illegal_double", illegal_flag(price="price_double")))
     return (out.where(~F.col("is_illegal_float").eqNullSafe(F.col("is_illegal_double")))

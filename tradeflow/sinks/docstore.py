@@ -1,6 +1,6 @@
 """Insert rows into a document store per partition, returning what it rejects.
 
-The store client is created once per task inside ``mapInPandas`` and receives
+The store client is created once per task inside ``mapInArrow`` and receives
 each route's documents as one bulk insert, so a batch never waits on one
 network call per row. A refusal affects only its own rows: they come back with
 ``status = 'failed'`` and the store's message, and the batch carries on.
@@ -14,15 +14,16 @@ names such a store would refuse.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
 import uuid
 from collections.abc import Iterator
 from typing import Protocol
-from urllib.parse import urlparse
+from urllib.parse import quote, urlparse
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,6 +73,12 @@ def local_folder(path: str) -> str:
     raise ValueError(f"FileDocumentStore needs a mounted folder, not {path!r}")
 
 
+def folder_name(name: str) -> str:
+    """A name from the data as one folder name that can't leave its parent folder."""
+    safe = quote(name, safe=" ").replace(".", "%2E")
+    return safe if len(safe) <= 200 else f"{safe[:100]}~{hashlib.sha256(name.encode()).hexdigest()}"
+
+
 class FileDocumentStore:
     """A document store on a shared folder (see module notes)."""
 
@@ -82,7 +89,7 @@ class FileDocumentStore:
         error = name_error(database, collection)
         if error:
             return error
-        folder = os.path.join(self.root, database, collection)
+        folder = os.path.join(self.root, folder_name(database), folder_name(collection))
         os.makedirs(folder, exist_ok=True)
         final = os.path.join(folder, f"{part}.jsonl")
         tmp = f"{final}.{uuid.uuid4().hex}.tmp"
@@ -102,14 +109,6 @@ class FileDocumentStore:
         return docs
 
 
-def _clean(value):
-    if isinstance(value, float) and value != value:
-        return None
-    if hasattr(value, "item"):
-        return value.item()
-    return value
-
-
 def insert_by_route(df: DataFrame, store_factory, db_col: str = "route_db",
                     coll_col: str = "route_collection", keep=None,
                     doc_columns=None) -> DataFrame:
@@ -123,34 +122,31 @@ def insert_by_route(df: DataFrame, store_factory, db_col: str = "route_db",
     doc_columns = list(doc_columns or df.columns)
     out_schema = T.StructType([df.schema[c] for c in keep] + STATUS_FIELDS)
     needed = list(dict.fromkeys([*keep, *doc_columns, db_col, coll_col]))
-    tagged = df.select(*needed, F.spark_partition_id().alias("_part"))
+    # One order for the same rows: a repeated task then cuts the same batches and replaces its files.
+    order = [c for c in needed if not isinstance(df.schema[c].dataType, T.MapType)]
+    tagged = df.select(*needed, F.spark_partition_id().alias("_part")).sortWithinPartitions(*order)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = store_factory()
-        for number, pdf in enumerate(batches):
-            if not len(pdf):
+        for number, batch in enumerate(batches):
+            if not batch.num_rows:
                 continue
-            part = f"part-{int(pdf['_part'].iloc[0]):05d}-{number:05d}"
-            pdf = pdf.reset_index(drop=True)
-            status = pd.Series(["written"] * len(pdf), dtype=object)
-            error = pd.Series([None] * len(pdf), dtype=object)
-            keys = pdf[[db_col, coll_col]].astype(object)
-            keys = keys.where(keys.notna(), "\x00null")
-            for (db, coll), idx in keys.groupby([db_col, coll_col]).groups.items():
-                db = None if db == "\x00null" else db
-                coll = None if coll == "\x00null" else coll
-                docs = [{c: _clean(v) for c, v in zip(doc_columns, row)}
-                        for row in pdf.loc[idx, doc_columns].itertuples(index=False, name=None)]
+            part = f"part-{batch.column('_part')[0].as_py():05d}-{number:05d}"
+            routes: dict[tuple, list[int]] = {}
+            for i, route in enumerate(zip(batch.column(db_col).to_pylist(), batch.column(coll_col).to_pylist())):
+                routes.setdefault(route, []).append(i)
+            docs = batch.select(doc_columns).to_pylist()
+            error: list[str | None] = [None] * batch.num_rows
+            for (db, coll), places in routes.items():
                 try:
-                    message = store.insert_many(db, coll, docs, part)
+                    message = store.insert_many(db, coll, [docs[i] for i in places], part)
                 except Exception as exc:
                     message = f"{type(exc).__name__}: {exc}"
                 if message:
-                    status.loc[idx] = "failed"
-                    error.loc[idx] = message
-            result = pdf[keep].copy()
-            result["status"] = status
-            result["error"] = error
-            yield result
-
-    return tagged.mapInPandas(run, out_schema)
+                    for i in places:
+                        error[i] = message
+            status = pa.array(["failed" if e else "written" for e in error], pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in keep), status, pa.array(error, pa.string())], [*keep, "status", "error"])
+
+    return tagged.mapInArrow(run, out_schema)

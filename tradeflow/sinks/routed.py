@@ -10,7 +10,7 @@ tabs and non-ASCII letters are escaped in paths and restored on read).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,26 @@ from tradeflow.sinks.paths import read_or_empty
 ROUTE_COLUMNS = ("route_db", "route_collection")
 
 
+#: Characters that take three bytes in a folder name.
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+#: Both names of a route of which one is too long for a folder; null for all others.
+LONG_ROUTE = "long_route"
+
+
+def _folder(name: Column, column: str) -> tuple[Column, Column]:
+    """Whether a route name is too long for a folder (255 bytes), and the name to use there."""
+    size = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(_ESCAPED)) + len(column) + 1
+    long = F.coalesce(size > 255, F.lit(False))
+    return long, F.when(long, F.concat(F.lit("sha256-"), F.sha2(name, 256))).otherwise(name)
+
+
+def with_route_folders(df: DataFrame) -> DataFrame:
+    """Give routes names that fit a folder; names too long become digests and stay in a column."""
+    (long_db, db), (long_collection, collection) = (_folder(F.col(c), c) for c in ROUTE_COLUMNS)
+    return df.withColumns({LONG_ROUTE: F.when(long_db | long_collection, F.array(*ROUTE_COLUMNS)),
+                           "route_db": db, "route_collection": collection})
+
+
 def rebalance_by_route(df: DataFrame, extra=()) -> DataFrame:
     """Group rows by destination before a partitioned write, evenly.
 
@@ -38,6 +58,7 @@ def write_routed(df: DataFrame, path: str, mode: str = "append",
     Only destinations with rows are created. ``extra_partitions`` adds deeper
     partition columns (for example a micro-batch id for replay-safe writes).
     """
+    df = with_route_folders(df)
     out = rebalance_by_route(df, extra_partitions) if rebalance else df
     out.write.mode(mode).partitionBy(*ROUTE_COLUMNS, *extra_partitions).parquet(path)
 
@@ -71,9 +92,10 @@ def routed_schema(row_schema: T.StructType, extra_partitions=()) -> T.StructType
 def read_routed(spark: SparkSession, path: str, schema: T.StructType,
                 database: str | None = None, collection: str | None = None) -> DataFrame:
     """Read destinations back with a fixed schema; optional route filters prune folders."""
-    df = read_or_empty(spark, path, schema)
-    if database is not None:
-        df = df.where(F.col("route_db") == F.lit(database))
-    if collection is not None:
-        df = df.where(F.col("route_collection") == F.lit(collection))
-    return df
+    fields = [f for f in schema.fields if f.name != LONG_ROUTE]
+    df = read_or_empty(spark, path, T.StructType([*fields, T.StructField(LONG_ROUTE, T.ArrayType(T.StringType()))]))
+    for column, name in zip(ROUTE_COLUMNS, (database, collection)):
+        if name is not None:
+            df = df.where(F.col(column) == _folder(F.lit(name), column)[1])
+    full = {c: F.coalesce(F.col(LONG_ROUTE)[i], F.col(c)) for i, c in enumerate(ROUTE_COLUMNS)}
+    return df.select(*(full[f.name].alias(f.name) if f.name in full else f.name for f in fields))

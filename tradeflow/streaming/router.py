@@ -19,7 +19,7 @@ from tradeflow.functions.rules import RuleSet
 from tradeflow.operators.parse import parse_trades
 from tradeflow.operators.route import assign_disposition, route_unvalidated
 from tradeflow.operators.validate import flag_illegal, flag_normalized
-from tradeflow.sinks.routed import ROUTE_COLUMNS
+from tradeflow.sinks.routed import ROUTE_COLUMNS, with_route_folders
 from tradeflow.sources.bus import by_position, read_bus_events_stream, read_bus_stream
 
 POSITION = ("partition_id", "sequence_number")
@@ -74,6 +74,8 @@ def start_partitioned(rows: DataFrame, output_path: str, checkpoint_path: str,
     Rows are grouped by route within each micro-batch (adaptive rebalance), so
     a batch writes few files per route however many tasks parsed it.
     """
+    if tuple(partition_by) == tuple(ROUTE_COLUMNS):
+        rows = with_route_folders(rows)
     writer = (rows.hint("rebalance", *partition_by).writeStream.format("parquet").outputMode("append")
               .partitionBy(*partition_by).option("path", output_path)
               .option("checkpointLocation", checkpoint_path))
