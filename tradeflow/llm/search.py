@@ -26,8 +26,10 @@ K1, B = 1.2, 0.75
 SHARD_DOCUMENTS, SHARD_POSTINGS = 4096, 2_000_000
 RUN_DOCUMENTS = 256
 #: Terms in more than one of so many documents are scored as a matrix, the rarer ones by posting.
-COMMON = 64
+COMMON = 32
 QUERY_BLOCK = 1024
+#: Queries of a block whose rare terms are scored at once.
+QUERY_GROUP = 256
 _INDEX = ("ids binary, lengths binary, terms binary, starts binary, documents binary, frequencies binary, "
           "n_documents long, n_words long")
 
@@ -149,25 +151,36 @@ def _search_shard(best: _Best, queries, docs, length, terms, starts, number, cou
         at = slice(starts[t], starts[t + 1])
         matrix[i, number[at]] = impact(at)
     edges = np.arange(0, n_docs, RUN_DOCUMENTS)
-    bound = weights @ np.maximum.reduceat(matrix, edges, axis=1)
-    # Rare terms: every posting, by run of documents.
+    largest = np.maximum.reduceat(matrix, edges, axis=1)
     rare = ~common
-    at = np.repeat(starts[place[rare]], size[rare]) + _count_up(size[rare])
-    rare_query, rare_doc = np.repeat(query[rare], size[rare]), number[at]
-    rare_score = np.repeat(weight[rare], size[rare]) * impact(at)
-    key = rare_query * n_docs + rare_doc
-    key, inverse = np.unique(key, return_inverse=True)
-    rare_score = np.bincount(inverse, rare_score, len(key))
-    rare_query, rare_doc = key // n_docs, key % n_docs
-    most = np.zeros_like(bound)
+    query, place, weight, size = query[rare], place[rare], weight[rare], size[rare]
+    for first in range(0, n_queries, QUERY_GROUP):
+        group = slice(first, min(first + QUERY_GROUP, n_queries))
+        own = slice(*np.searchsorted(query, (group.start, group.stop)))
+        _search_runs(best, group.start, weights[group], matrix, largest, edges, docs,
+                     _rare_scores(query[own] - group.start, place[own], weight[own], size[own], starts, number, impact))
+
+
+def _rare_scores(query, place, weight, size, starts, number, impact) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, document and summed score of the rare terms' postings, by document."""
+    at = np.repeat(starts[place], size) + _count_up(size)
+    key, inverse = np.unique(number[at] * np.int64(QUERY_GROUP) + np.repeat(query, size), return_inverse=True)
+    score = np.bincount(inverse, np.repeat(weight, size) * impact(at), len(key))
+    return key % QUERY_GROUP, key // QUERY_GROUP, score
+
+
+def _search_runs(best: _Best, start: int, weights, matrix, largest, edges, docs, rare) -> None:
+    """Score a group of queries, the first of which has the number ``start``, run by run of documents."""
+    rare_query, rare_doc, rare_score = rare
+    n_queries, n_docs = len(weights), len(docs)
+    most = np.zeros((n_queries, len(edges)))
     np.maximum.at(most, (rare_query, rare_doc // RUN_DOCUMENTS), rare_score)
-    bound += most
-    order = np.argsort(rare_doc, kind="stable")
-    rare_query, rare_doc, rare_score = rare_query[order], rare_doc[order], rare_score[order]
+    bound = weights @ largest + most
     cut = np.searchsorted(rare_doc, np.append(edges, n_docs))
     # The runs with the highest bounds come first, so that the others are more often skipped.
     for r in np.argsort(-bound.sum(axis=0)):
-        open_queries = np.flatnonzero((bound[:, r] > 0) & (bound[:, r] * (1 + 1e-9) + 1e-9 >= best.least))
+        least = best.least[start:start + n_queries]
+        open_queries = np.flatnonzero((bound[:, r] > 0) & (bound[:, r] * (1 + 1e-9) + 1e-9 >= least))
         if not len(open_queries):
             continue
         first, last = edges[r], min(edges[r] + RUN_DOCUMENTS, n_docs)
@@ -179,11 +192,11 @@ def _search_shard(best: _Best, queries, docs, length, terms, starts, number, cou
         score[row[rare_query[mine]][wanted], rare_doc[mine][wanted] - first] += rare_score[mine][wanted]
         # Equal texts must get equal scores, whatever the order of summation.
         score = np.round(score, 9)
-        limit = np.maximum(best.least[open_queries], 1e-9)
+        limit = np.maximum(least[open_queries], 1e-9)
         if score.shape[1] > best.k:
             limit = np.maximum(limit, np.partition(score, -best.k, axis=1)[:, -best.k])
         q, d = np.nonzero(score >= limit[:, None])
-        best.add(open_queries[q], docs[first + d], score[q, d])
+        best.add(start + open_queries[q], docs[first + d], score[q, d])
 
 
 def _count_up(size: np.ndarray) -> np.ndarray:
