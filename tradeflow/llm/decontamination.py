@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.llm.text import Words, chunks, mix
+from tradeflow.llm.text import Words, chunks, mix, small_batches
 
 RUN = 3
 #: Repetitions of the hashing and places sampled in each. If the walks of a pair differ in half of
@@ -162,6 +162,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edits_percent: i
     The items are sent to the workers in blocks of ``BLOCK_ITEMS``; each block reads the documents once.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
     items = (benchmark.where("item_id is not null and text is not null")
              .select(F.col("item_id").cast("long").alias("item_id"), "text").distinct().orderBy("item_id", "text"))

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeflow.llm.text import small_batches
+
 LENGTHS = (1, 2, 3)
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
@@ -68,6 +70,7 @@ def fit_language_model(labelled: DataFrame, sample_chars: int = 60_000_000) -> L
     ``sample_chars`` characters is sampled down to about that size by hash of the text. All other
     steps cover all rows. Without any labelled row, every text is undetermined.
     """
+    small_batches(labelled.sparkSession)
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
     size = rows.select(F.sum(F.length("text").cast("double"))).first()[0] or 0.0
     if size > sample_chars:
@@ -112,6 +115,7 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Texts that are null or have no letter get ``und`` and 0. Columns of these names are replaced.
     The model, a quarter of a megabyte a language, is broadcast.
     """
+    small_batches(docs.sparkSession)
     held = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(texts: pa.Array) -> pa.Array:

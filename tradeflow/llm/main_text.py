@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.llm.boosted_trees import BoostedTrees
+from tradeflow.llm.text import small_batches
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Never shown as text.
@@ -230,6 +231,7 @@ def fit_main_text_model(pages: DataFrame, sample_pages: int = 300, variants: int
 
 def main_text(spark: SparkSession, html: Column, model: BoostedTrees) -> Column:
     """The article of each whole page: blocks joined by two line feeds; empty for null or empty pages."""
+    small_batches(spark)
     held = spark.sparkContext.broadcast(model)
 
     def run(pages: pa.Array) -> pa.Array:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.llm.text import chunks, distinct_shingles, mix
+from tradeflow.llm.text import chunks, distinct_shingles, mix, small_batches
 from tradeflow.llm.components import connected_components
 from tradeflow.session import checkpoint_root
 
@@ -139,6 +139,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
+    small_batches(spark)
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     sketches = docs.mapInArrow(_sketch(shingle_words), "doc_id long, n_shingles long, digest_a long, digest_b long, "
                                                        "signature binary").checkpoint()

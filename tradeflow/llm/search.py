@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeflow.llm.text import Words, chunks
+from tradeflow.llm.text import Words, chunks, small_batches
 from tradeflow.session import checkpoint_root
 
 K1, B = 1.2, 0.75
@@ -78,6 +78,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     without words. Rows without ``doc_id`` are left out.
     """
     checkpoint_root(docs.sparkSession)
+    small_batches(docs.sparkSession)
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     return rows.mapInArrow(_build, _INDEX).checkpoint()
 

@@ -25,6 +25,18 @@ _PLACE = _rng.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64
 _powers = np.ones((2, 1), dtype=np.uint64)
 
 
+def small_batches(spark) -> None:
+    """Let Spark hand long texts to Python in batches of a few megabytes, for the rest of the session.
+
+    By default a batch has 10,000 rows, which can be hundreds of megabytes of text for each task.
+    A session that asks for smaller batches keeps its own setting.
+    """
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= 1000:
+        spark.conf.set(rows, "1000")
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over all 64 bits; one to one."""
     h = h ^ (h >> np.uint64(30))

@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.llm.merge_automaton import WORD_END, MergeAutomaton, arc_labels, read_tokenizer_json, spell
+from tradeflow.llm.text import small_batches
 
-_REMEMBERED_WORDS = 1 << 18
+_REMEMBERED_WORDS = 3 << 16
 _CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
 #: How a text is split before merging: with its white space, or into lower-cased words without it.
 _SPACED = rf" ?{{letter}}+|{_CONTRACTIONS}| ?{{number}}+| ?[^\s{{letters}}{{numbers}}]+|\s+(?!\S)|\s+"
@@ -164,6 +165,7 @@ def _made(kind: type, content: bytes):
 
 
 def _shipped(spark: SparkSession, content: bytes, kind: type = Encoder):
+    small_batches(spark)
     held = spark.sparkContext.broadcast(content)
     return lambda: _made(kind, held.value)
 
