@@ -21,8 +21,8 @@ _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], dtype=np.uint32)
 def _features(text: str) -> Iterator[np.ndarray]:
     """Bucket numbers of the text's lower-cased character n-grams, piece by piece.
 
-    Each run of white space and digits is one blank, so layout and numbers say
-    nothing. Pieces overlap so that no n-gram is lost or counted twice.
+    A run of white space is one blank and a digit counts as a blank, so layout and
+    numbers say little. Pieces overlap so that no n-gram is lost or counted twice.
     """
     body = " " + " ".join(text.lower().split()) + " "
     step = max(LENGTHS) - 1
