@@ -2,9 +2,10 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from tradeflow.llm.main_text import fit_main_text_model, main_text
+from tradeflow.llm.main_text import Page, fit_main_text_model, main_text
 from tradeflow.llm.revisits import resolve_revisits
 from tradeflow.llm.url_filter import judge_urls
 
@@ -25,6 +26,14 @@ def test_main_text(spark):
     assert got == {1: story, 2: story, 3: "", 4: "", 5: got[5], 6: ""}
 
 
+@pytest.mark.parametrize("left_out", ["</head>", "</head><body>"])
+def test_head_without_end_tag(left_out):
+    texts = lambda html: [text for _, _, text in Page(html).pieces]
+    page = PAGE.format(open="<article>", close="</article>")
+    assert texts(page.replace(left_out, "")) == texts(page) != []
+    assert texts("<head><title>T</title>\n<noscript><img src=x>No</noscript>Plain text") == ["Plain text"]
+
+
 def test_url_verdicts(spark):
     urls = ["https://A.example.NET/en/1?x", "http://example.net/de/1", "http://b.example.com/de/", "http://b.example.com/en/7",
             "http://notexample.net/en/", "http://x.org/fr/a", "http://net", "no url", None, "http://cheap-pills.example.com/en/1"]

@@ -24,6 +24,8 @@ from tradeflow.llm.text import small_batches
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Never shown as text.
 _HIDDEN = frozenset("head title script style noscript template iframe object svg canvas".split())
+#: Tags that can stand in a head; the start of any other one ends it.
+_IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                     "span strike strong sub sup time tt u var wbr".split())
 #: Tags whose start ends an open element of the same group.
@@ -73,7 +75,14 @@ class Page(HTMLParser):
             self.hidden -= self.nodes[i].tag in _HIDDEN
         del self.open[upto:]
 
+    def _leave_head(self) -> None:
+        """End the head if it is still open here; its end tag may be left out."""
+        while self.nodes[self.open[-1]].tag == "head":
+            self._end(len(self.open) - 1)
+
     def handle_starttag(self, tag, attrs):
+        if tag not in _IN_HEAD:
+            self._leave_head()
         if tag not in _INLINE:
             self.block += 1
             closes = _CLOSES.get(tag, ())
@@ -110,6 +119,8 @@ class Page(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.hidden and data.strip():
+            self._leave_head()
         if self.hidden:
             return
         number = self.open[-1]
