@@ -54,6 +54,46 @@ def test_near_duplicate_groups(spark, k):
         i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def _edited(words, share, rng):
+    """The words with runs of new ones in some places, so that about ``share`` of the five-word shingles change."""
+    words = list(words)
+    for at in rng.sample(range(0, len(words) - 5, 10), round(share * len(words) / 10)):
+        words[at:at + 6] = [f"n{rng.getrandbits(40)}" for _ in range(6)]
+    return words
+
+
+def test_copies_that_are_only_similar_to_their_original(spark):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(1000)]
+    texts = [" ".join(_edited(base, 0.08, rng)) for _ in range(400)]
+    texts.insert(200, " ".join(base))
+    sets = [_shingles(t, 5) for t in texts]
+    alike = lambda a, b: len(a & b) / len(a | b)
+    assert min(alike(sets[200], s) for s in sets) >= 0.8 > max(alike(sets[0], s) for s in sets[1:200])
+    got = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.component_id for r in got} == {0}
+
+
+def test_pairs_in_a_large_family_of_template_texts(spark, monkeypatch):
+    monkeypatch.setattr("tradeflow.llm.near_duplicates.BLOCK", 20_000)
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(400)]
+    texts = []
+    for _ in range(150):
+        one = _edited(base, 0.12, rng)
+        texts += [" ".join(one), " ".join(_edited(one, 0.1, rng))]
+    sets = [_shingles(t, 5) for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) > 100
+    got = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
+
+
 def test_repeated_lines(spark):
     rows = [(1, "Some long line\nshort\nown line of one", 0, ""), (2, " some LONG line\t\nshort\nother own line", 0, ""),
             (3, "Some long line", 0, ""), (4, None, 0, ""), (5, "", 0, ""), (6, "twice here only\ntwice here only", 0, ""),
