@@ -7,6 +7,8 @@ per document or page unless it says otherwise.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from tradeflow.llm.decontamination import find_benchmark_items
 from tradeflow.llm.language import fit_language_model, predict_language
 from tradeflow.llm.line_dedup import drop_repeated_lines
 from tradeflow.llm.main_text import fit_main_text_model, main_text
+from tradeflow.llm.manifest import folded, prove_rows, row_digest
 from tradeflow.llm.near_duplicates import near_duplicate_groups
+from tradeflow.llm.resampling import resample
 from tradeflow.llm.search import build_index, search
 from tradeflow.llm.url_filter import judge_urls
 from tradeflow.sources.tables import read_table
@@ -91,3 +95,27 @@ def similar_documents(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     queries = docs.where("doc_id % 50 = 0").withColumnRenamed("doc_id", "query_id")
     return search(build_index(docs), queries, k)
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn at random in favour of those that resemble the benchmark texts."""
+    return resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in the manifest of the table, and whether its proof tells a changed text.
+
+    One document in three is checked with its text in lower case; only where that changes nothing
+    does its proof still lead to the root.
+    """
+    docs = read_table(spark, root, "documents")
+    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaves = docs.select("doc_id", "lang", row_digest(*fields, "text").alias("leaf"),
+                         F.when(changed, row_digest(*fields, lower)).alias("changed_leaf"))
+    siblings = F.aggregate("proof", F.lit(""), lambda found, level: F.concat(found, level["before"], level["after"]))
+    found = folded(F.coalesce("changed_leaf", "leaf"), F.col("proof"))
+    return (prove_rows(leaves, "leaf", "lang", "doc_id")
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), found.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
