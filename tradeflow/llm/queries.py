@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm import tokens
 from tradeflow.llm.decontamination import find_benchmark_items
+from tradeflow.llm.jaccard_join import similar_groups
 from tradeflow.llm.language import fit_language_model, predict_language
 from tradeflow.llm.line_dedup import drop_repeated_lines
 from tradeflow.llm.main_text import fit_main_text_model, main_text
@@ -119,3 +120,8 @@ def document_manifest(spark: SparkSession, root: str) -> DataFrame:
     return (prove_rows(leaves, "leaf", "lang", "doc_id")
             .select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), found.alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def similar_text_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles, by an exact join of all sets."""
+    return similar_groups(read_table(spark, root, "documents"))
