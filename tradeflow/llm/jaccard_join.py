@@ -10,6 +10,7 @@ Two documents are linked when the Jaccard index of their sets reaches a threshol
 3. In a tile, nodes are sorted by the size of their sets, and each is compared with those in the band of
    sizes that it can be similar to. A signature of ``BITS`` bits holds the parity of the shingles
    that hash to each bit. Bits that differ between two signatures bound the shared shingles from above.
+   Large sets have a wider signature too, which is compared once a pair is found.
 4. Pairs within the bound are checked on the sorted arrays of all their shingles.
 
 Groups of thousands of near copies would make millions of pairs. So the nodes of a tile are
@@ -30,8 +31,8 @@ from tradeflow.llm.components import connected_components
 from tradeflow.llm.text import chunks, distinct_shingles, mix, small_batches
 from tradeflow.session import checkpoint_root
 
-#: Bits of a node's signature.
-BITS = 1024
+#: Bits of a node's signature, and of the wider one of a large set at most.
+BITS, WIDEST = 1024, 2**17
 #: Frequent shingles on the list, at most, and how often one must have been seen to get there.
 #: What is not listed makes larger tiles, but never changes the result.
 FREQUENT, SEEN = 2**18, 50
@@ -39,9 +40,11 @@ FREQUENT, SEEN = 2**18, 50
 SPAN = 2**21
 #: Nodes in a block of a tile. Larger tiles are cut, and each two blocks meet in a task.
 BLOCK = 4096
-#: Ids that are sent to every task instead of shuffling the texts.
-SENT_IDS = 2**20
-_ROWS = 2**15
+#: Rows of ids that are sent to every task. More are joined by a shuffle.
+SENT_ROWS = 2**19
+#: Shingles that are compared with one central set in a task, about.
+SHARE = 2**21
+_ROWS, _BYTES = 2**15, 2**23
 _SPREAD = np.random.default_rng(52_110_871).integers(1, 2**62, 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -55,30 +58,40 @@ def _digests(value: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def _repeated(k: int):
-    """Shingles that several different texts of a task share, with the number of these texts."""
-    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+def _surveyed(k: int):
+    """Size and digest of each text's set; without ``doc_id``, shingles that several different texts of a task share."""
+    names = ["doc_id", "n_shingles", "digest_a", "digest_b"]
+
+    def repeated(held: list[np.ndarray]) -> pa.RecordBatch:
         value, n = np.unique(np.concatenate([np.empty(0, np.uint64), *held]), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(value[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
+        value, n = value[n > 1], n[n > 1]
+        none = pa.nulls(len(n), pa.int64())
+        return pa.RecordBatch.from_arrays([none, pa.array(n), pa.array(value.view(np.int64)), none], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, known = [], 0, set()
         for batch in batches:
-            for _, blobs in chunks(batch.column(1).to_pylist()):
+            for first, blobs in chunks(batch.column(1).to_pylist()):
                 value, bounds = distinct_shingles(blobs, k)
-                digest = _digests(value, bounds)[0].tolist()
-                new = np.array([not (d in known or known.add(d)) for d in digest], bool)
+                digest = _digests(value, bounds)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(blobs)), pa.array(np.diff(bounds).astype(np.int64)),
+                                                  *(pa.array(d.view(np.int64)) for d in digest)], names)
+                new = np.array([not (d in known or known.add(d)) for d in digest[0].tolist()], bool)
                 held.append(value[np.repeat(new, np.diff(bounds))])
                 size += len(held[-1])
                 if size > SPAN:
-                    yield counted(held)
+                    yield repeated(held)
                     held, size, known = [], 0, set()
-        yield counted(held)
+        yield repeated(held)
     return run
 
 
+def _parity(value: np.ndarray, width: int) -> bytes:
+    return np.packbits((np.bincount((value % np.uint64(width)).astype(np.int64), minlength=width) % 2).astype(bool)).tobytes()
+
+
 def _described(k: int, percent: int, frequent):
-    """Size, digest, rarest shingles and signature of each text's set."""
+    """Rarest shingles and signatures of each text's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed = frequent.value
         for batch in batches:
@@ -90,14 +103,13 @@ def _described(k: int, percent: int, frequent):
                 # Similar sets share at least ceil(size * percent / 100) shingles, so one of all others plus one.
                 rare = np.where(size > 0, size + (-percent * size // 100) + 1, 0)
                 head = value[order][np.arange(len(value)) - bounds[doc] < rare[doc]]
-                odd = np.bincount(doc * BITS + (value % np.uint64(BITS)).astype(np.int64), minlength=len(blobs) * BITS) % 2
-                bits = np.packbits(odd.astype(bool).reshape(-1, BITS), axis=1)
+                sets = [value[x:y] for x, y in zip(bounds[:-1], bounds[1:])]
+                wide = [_parity(v, min(1 << (len(v) - 1).bit_length(), WIDEST)) if len(v) > BITS else b"" for v in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(blobs)), pa.array(size.astype(np.int64)),
-                     *(pa.array(d.view(np.int64)) for d in _digests(value, bounds)),
+                    [batch.column(0).slice(first, len(blobs)), pa.array(_digests(value, bounds)[0].view(np.int64)), pa.array(size.astype(np.int64)),
                      pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rare)).astype(np.int32)), pa.array(head.view(np.int64))),
-                     pa.array([b.tobytes() for b in bits], pa.binary())],
-                    ["doc_id", "n_shingles", "digest_a", "digest_b", "rare", "bits"])
+                     pa.array([_parity(v, BITS) for v in sets], pa.binary()), pa.array(wide, pa.binary())],
+                    ["node", "digest_a", "size", "rare", "bits", "wide"])
     return run
 
 
@@ -112,12 +124,22 @@ def _within(x: np.ndarray, y: np.ndarray, size_x: np.ndarray, size_y: np.ndarray
 
 
 def _bounded(percent: int):
+    def fits(x: bytes, y: bytes, size: int) -> bool:
+        """The same bound by the wider signatures; the wider of two is folded to the other's width."""
+        if not (x and y):
+            return True
+        x, y = sorted((np.frombuffer(v, np.uint64) for v in (x, y)), key=len)
+        differ = int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)))).sum())
+        return differ * (100 + percent) <= size * (100 - percent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size = [batch.column(c).to_numpy() for c in ("size_a", "size_b")]
             close = 100 * np.minimum(*size) >= percent * np.maximum(*size)
             close &= _within(_signature(batch.column("bits_a")), _signature(batch.column("bits_b")), *size, percent)
-            yield batch.select(["a", "b", "times"]).filter(pa.array(close))
+            batch, total = batch.filter(pa.array(close)), sum(size)[close].tolist()
+            wide = zip(*(batch.column(c).to_pylist() for c in ("wide_a", "wide_b")), total)
+            yield batch.select(["a", "b", "times", "size_b"]).filter(pa.array([fits(*w) for w in wide], pa.bool_()))
     return run
 
 
@@ -163,29 +185,58 @@ def _tile_pairs(percent: int):
 
 
 def _sets(k: int):
+    """The set of each text, once for each central node that it is to be compared with."""
+    names = ["centre", "part", "node", "shingles"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
         for batch in batches:
+            roles = batch.column(2).to_pylist()
             for first, blobs in chunks(batch.column(1).to_pylist()):
                 value, bounds = distinct_shingles(blobs, k)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(blobs)),
-                     pa.array([value[x:y].tobytes() for x, y in zip(bounds[:-1], bounds[1:])], pa.binary())], ["node", "shingles"])
+                for at, x, y in zip(range(first, first + len(blobs)), bounds[:-1], bounds[1:]):
+                    shingles, node = value[x:y].tobytes(), batch.column(0)[at].as_py()
+                    for role in roles[at]:
+                        rows.append((role["centre"], role["part"], node, shingles))
+                        size += len(shingles)
+                        if size > _BYTES:
+                            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+                            rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
     return run
 
 
 def _similar(percent: int):
+    """Compare each set with the central one, which comes first in its part."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: tuple = (None, None, [])
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b")):
-                x, y = sorted((np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)), key=len)
-                at = np.searchsorted(y, x)
-                shared = int((y[np.minimum(at, len(y) - 1)] == x).sum())
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            found = []
+            for centre, part, node, shingles in zip(*(batch.column(c).to_pylist() for c in ("centre", "part", "node", "shingles"))):
+                own = np.frombuffer(shingles, np.uint64)
+                if held[:2] != (centre, part):
+                    held = centre, part, []
+                if node == centre:
+                    # Rows that repeat an id may bring several texts.
+                    held[2].append(own)
+                    continue
+                for other in held[2]:
+                    x, y = sorted((own, other), key=len)
+                    shared = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+                    if 100 * shared >= percent * (len(x) + len(y) - shared):
+                        found.append((centre, node))
+                        break
+            a, b = np.array(found, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
     return run
 
 
+def _sent(rows: DataFrame) -> DataFrame:
+    """Written rows, to be sent to every task if they are few."""
+    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
+
+
 def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Link all documents whose shingle sets have a Jaccard index of at least ``percent`` / 100.
 
@@ -201,69 +252,70 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     checkpoint_root(spark)
     small_batches(spark)
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    often = (docs.mapInArrow(_repeated(shingle_words), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= SEEN).orderBy(F.desc("n"), "shingle").limit(FREQUENT).select("shingle"))
+    survey = docs.mapInArrow(_surveyed(shingle_words), "doc_id long, n_shingles long, digest_a long, digest_b long").checkpoint()
+    often = (survey.where("doc_id is null").groupBy("digest_a").agg(F.sum("n_shingles").alias("n")).where(F.col("n") >= SEEN)
+             .orderBy(F.desc("n"), "digest_a").limit(FREQUENT).select("digest_a"))
     frequent = spark.sparkContext.broadcast(np.sort(np.array([r[0] for r in often.collect()], np.int64).view(np.uint64)))
-    described = docs.mapInArrow(_described(shingle_words, percent, frequent), "doc_id long, n_shingles long, digest_a long, "
-                                "digest_b long, rare array<long>, bits binary").checkpoint()
+    sized = survey.where("doc_id is not null")
     digest = ["digest_a", "digest_b"]
-    filled = described.where("n_shingles > 0")
-    nodes = filled.groupBy(*digest).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")).checkpoint()
-    sketches = filled.join(nodes, [*digest, "doc_id"]).select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "rare", "bits")
-    entries = sketches.select("node", "size", F.explode("rare").alias("token"))
-    shared = (entries.join(entries.groupBy("token").agg(F.count("*").alias("crowd")).where("crowd > 1"), "token")
-              .checkpoint())
+    nodes = sized.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")).checkpoint()
+    copied = (sized.join(nodes.where("copies > 1"), digest).where("doc_id <> node")
+              .select(F.col("doc_id").alias("node"), "digest_a").distinct().checkpoint())
+    sketches = (docs.mapInArrow(_described(shingle_words, percent, frequent),
+                                "node long, digest_a long, size long, rare array<long>, bits binary, wide binary")
+                .where("size > 0").join(_sent(copied), ["node", "digest_a"], "left_anti").drop("digest_a").checkpoint())
+    # One shuffle serves both the count and the join.
+    entries = sketches.select("node", F.explode("rare").alias("token")).repartition("token")
+    shared = entries.join(entries.groupBy("token").agg(F.count("*").alias("crowd")).where("crowd > 1"), "token").checkpoint()
 
     def bounded(pairs: DataFrame) -> DataFrame:
-        a, b = (sketches.select(F.col("node").alias(c), F.col("size").alias(f"size_{c}"), F.col("bits").alias(f"bits_{c}")) for c in "ab")
-        return (pairs.join(a, "a").join(b, "b").select("a", "b", "times", "size_a", "size_b", "bits_a", "bits_b")
-                .mapInArrow(_bounded(percent), "a long, b long, times long"))
-
-    def sets(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
-        if wanted.count() <= SENT_IDS:
-            wanted = F.broadcast(wanted)
-        return docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(shingle_words), "node long, shingles binary").checkpoint()
-
-    def confirmed(pairs: DataFrame, known: DataFrame) -> DataFrame:
-        a, b = (known.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
-        return pairs.select("a", "b").join(a, "a").join(b, "b").mapInArrow(_similar(percent), "a long, b long").checkpoint()
+        """The pairs that their signatures allow to be similar."""
+        a, b = (sketches.select(F.col("node").alias(c), *(F.col(x).alias(f"{x}_{c}") for x in ("size", "bits", "wide"))) for c in "ab")
+        return (pairs.join(a, "a").join(b, "b").select("a", "b", "times", "size_a", "size_b", "bits_a", "bits_b", "wide_a", "wide_b")
+                .mapInArrow(_bounded(percent), "a long, b long, times long, size_b long").distinct().checkpoint())
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """The similar ones among pairs of ``a`` and ``b``. Each set travels to the central one of its pair, ``a``."""
+        parts = pairs.groupBy("a").agg(F.ceil(F.sum("size_b") / SHARE).alias("parts"))
+        members = pairs.join(parts, "a").select(F.col("b").alias("doc_id"), F.col("a").alias("centre"), F.expr("pmod(xxhash64(b), parts)").alias("part"))
+        centres = parts.select(F.col("a").alias("doc_id"), F.col("a").alias("centre"), F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"))
+        roles = members.union(centres).groupBy("doc_id").agg(F.collect_list(F.struct("centre", "part")).alias("roles")).checkpoint()
+        return (docs.join(_sent(roles), "doc_id").select("doc_id", "text", "roles")
+                .mapInArrow(_sets(shingle_words), "centre long, part long, node long, shingles binary")
+                .repartition("centre", "part").sortWithinPartitions("centre", "part", F.col("node") != F.col("centre"))
+                .mapInArrow(_similar(percent), "a long, b long").checkpoint())
 
     # The node that meets most others in its tiles is the most central one.
     met = shared.groupBy("node").agg(F.sum("crowd").alias("met"))
     centres = shared.join(met, "node").groupBy("token").agg(F.max(F.struct("met", "node")).alias("best")).select("token", "best.node")
-    star = (shared.select("token", "node").join(centres.withColumnRenamed("node", "centre"), "token").where("node <> centre")
-            .groupBy(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).agg(F.count("*").alias("times")))
-    star = bounded(star).checkpoint()
-    known = sets(star)
-    either = star.select(F.explode(F.expr("array(struct(a, times, b as near), struct(b as a, times, a as near))")).alias("p")).select("p.*")
-    best = (either.groupBy("a").agg(F.max(F.struct("times", "near")).alias("best"))
-            .select(F.least("a", "best.near").alias("a"), F.greatest("a", "best.near").alias("b")).distinct().checkpoint())
+    star = bounded(shared.select("token", F.col("node").alias("b")).join(centres.withColumnRenamed("node", "a"), "token").where("a <> b")
+                   .groupBy("a", "b").agg(F.count("*").alias("times")))
+    best = star.groupBy("b").agg(F.max(F.struct("times", "a", "size_b")).alias("best")).select("best.a", "b", "best.size_b").checkpoint()
 
     def across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
         """The pairs whose nodes are still in different groups."""
         a, b = (groups.select(F.col("node").alias(c), F.col("component").alias(f"group_{c}")) for c in "ab")
-        return pairs.join(a, "a", "left").join(b, "b", "left").where("coalesce(group_a, a) <> coalesce(group_b, b)").select("a", "b")
+        return pairs.join(a, "a", "left").join(b, "b", "left").where("coalesce(group_a, a) <> coalesce(group_b, b)").select("a", "b", "size_b")
 
     def joined(links: DataFrame, groups: DataFrame) -> DataFrame:
         return connected_components(links.union(groups.where("node <> component").select("component", "node")))
 
-    groups = connected_components(confirmed(best, known))
-    groups = joined(confirmed(across(star.join(best, ["a", "b"], "left_anti"), groups), known), groups)
+    groups = connected_components(confirmed(best))
+    groups = joined(confirmed(across(star.join(best, ["a", "b"], "left_anti"), groups).checkpoint()), groups)
 
     placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = (placed.groupBy("token").agg(F.min("component").alias("least"), F.max("component").alias("most"))
              .where("least < most").select("token"))
-    tiles = (placed.join(mixed, "token").join(sketches.select("node", "bits"), "node")
+    tiles = (placed.join(mixed, "token").join(sketches.select("node", "size", "bits"), "node")
              .withColumn("parts", F.ceil(F.col("crowd") / BLOCK)).withColumn("own", F.expr("pmod(xxhash64(node), parts)"))
              .withColumn("met", F.explode(F.expr("sequence(0L, parts - 1)")))
              .select("token", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"), "own", "size", "node", "component", "bits"))
     rest = (tiles.repartition("token", "i", "j").sortWithinPartitions("token", "i", "j", "size")
-            .mapInArrow(_tile_pairs(percent), "a long, b long").distinct().checkpoint())
-    groups = joined(confirmed(rest, sets(rest)), groups)
+            .mapInArrow(_tile_pairs(percent), "a long, b long").distinct().withColumn("times", F.lit(1).cast("long")))
+    groups = joined(confirmed(bounded(rest)), groups)
 
-    linked = (nodes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").where("copies > 1 or component < doc_id")
-              .select(*digest, F.coalesce("component", "doc_id").alias("component_id")))
-    return (described.join(linked, digest, "left")
+    linked = (nodes.join(groups, "node", "left").where("copies > 1 or component < node")
+              .select(*digest, F.coalesce("component", "node").alias("component_id")))
+    return (sized.join(linked, digest, "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("component_id"))
             .withColumn("component_id", F.coalesce("component_id", "doc_id")))
