@@ -13,15 +13,19 @@ from pyspark.sql import types as T
 
 from tradeflow.functions.codec import TRADE_FIELDS, TRADE_SCHEMA, TRADE_SCHEMA_DOUBLE
 from tradeflow.functions.routing import default_collection, default_database
-from tradeflow.operators.parse import drop_null_payloads
+from tradeflow.operators.parse import drop_null_payloads, parse_trades
+from tradeflow.operators.validate import flag_illegal
 from tradeflow.plans.routing import disposition_counts
 from tradeflow.session import new_run_dir
 from tradeflow.sinks.docstore import FileDocumentStore
 from tradeflow.sinks.paths import read_or_empty
 from tradeflow.sinks.routed import ROUTE_COLUMNS, read_routed, routed_schema
+from tradeflow.sources.tables import read_table
+from tradeflow.streaming import exact_windows as W
 from tradeflow.streaming import monitors as M
 from tradeflow.streaming import router as S
 from tradeflow.streaming.batches import replay_safe_router, tolerant_store_hook
+from tradeflow.streaming.review_deadlines import alerts_and_reviews, review_status
 
 POS = ("partition_id", "sequence_number")
 
@@ -173,17 +177,40 @@ def dedup_stream_by_trade_id(spark: SparkSession, root: str) -> DataFrame:
     return first.select(*POS, "enqueued_time", *TRADE_FIELDS)
 
 
+def stream_window_state_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts per trader and average prices per symbol as window totals that follow late first deliveries."""
+    base = new_run_dir(spark, "exact-windows")
+    bus = S.open_bus_stream(spark, "parquet", bus_files(root), parallelism=_parallelism(spark))
+    rows = S.validated_rows(bus, keep=(*POS, "enqueued_time"))
+    S.run_to_end(W.start_window_changes(rows, f"{base}/changes", f"{base}/changes-checkpoint"))
+    S.run_to_end(W.start_window_totals(spark, f"{base}/changes", f"{base}/totals", f"{base}/totals-checkpoint"))
+    return W.window_totals(read_or_empty(spark, f"{base}/totals", f"{W.CHANGE_SCHEMA}, batch_id bigint"))
+
+
 def alerts_per_trader_window_stream(spark: SparkSession, root: str,
                                     threshold: int = 3) -> DataFrame:
     """Traders with bursts of alerted first deliveries in sliding ten-minute windows."""
-    return M.alert_bursts(_first_deliveries(spark, root, "alert-bursts"), threshold)
+    totals = stream_window_state_exact(spark, root)
+    return totals.where((F.col("measure") == "trader_alerts") & (F.col("trades") >= threshold)).select(
+        F.col("window_key").alias("traderId"), "window_start", "window_end", F.col("trades").alias("alerts"))
 
 
 def symbol_vwap_minute_stream(spark: SparkSession, root: str) -> DataFrame:
     """VWAP and volume per symbol and minute over routed first deliveries."""
-    return M.symbol_vwap_per_minute(_first_deliveries(spark, root, "vwap"))
-
-
+    return stream_window_state_exact(spark, root).where("measure = 'symbol_vwap'").select(
+        F.col("window_key").alias("symbol"), F.col("window_start").alias("minute"), "trades", "volume", "vwap")
+
+
+def alert_review_deadline_stream(spark: SparkSession, root: str, deadline_hours: float = 24) -> DataFrame:
+    """Alerted trades with their first finished review: in time, late or still open."""
+    base = new_run_dir(spark, "review-deadline")
+    bus = S.open_bus_stream(spark, "parquet", bus_files(root), parallelism=_parallelism(spark))
+    flagged = flag_illegal(parse_trades(bus, keep=(*POS, "enqueued_time")))
+    reviews = (spark.readStream.schema(read_table(spark, root, "alert_reviews").schema)
+               .parquet(f"{root.rstrip('/')}/alert_reviews.parque[t]"))
+    latest = alerts_and_reviews(flagged, reviews)
+    S.run_to_end(M.start_update_stream(latest, f"{base}/updates", f"{base}/checkpoint"))
+    return review_status(M.current_values(_updates(spark, base, latest), ["tradeId"]), deadline_hours)
 
 
 # Oracle SQL (DuckDB dialect): a drained stream holds exactly the landed rows.

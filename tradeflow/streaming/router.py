@@ -58,7 +58,7 @@ def validated_rows(bus: DataFrame, catalog: dict[str, RuleSet] | None = None,
     return assign_disposition(flag_illegal(trades, catalog))
 
 
-def _trigger(writer, trigger: str | None):
+def with_trigger(writer, trigger: str | None):
     if trigger is None or trigger == "availableNow":
         return writer.trigger(availableNow=True)
     if trigger == "once":
@@ -81,7 +81,7 @@ def start_partitioned(rows: DataFrame, output_path: str, checkpoint_path: str,
               .option("checkpointLocation", checkpoint_path))
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def start_validated_router(spark: SparkSession, source_format: str,
@@ -136,7 +136,7 @@ def start_raw_copy(spark: SparkSession, source_format: str, source_options: dict
     rows = bus.select("partition_id", "sequence_number", "enqueued_time", "body")
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("path", output_path).option("checkpointLocation", checkpoint_path))
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def start_publisher(rows: DataFrame, checkpoint_path: str, fmt: str = "parquet",
@@ -156,7 +156,7 @@ def start_publisher(rows: DataFrame, checkpoint_path: str, fmt: str = "parquet",
               .option("checkpointLocation", checkpoint_path).options(**(options or {})))
     if path:
         writer = writer.option("path", path)
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None,
