@@ -7,6 +7,8 @@ checkpoint folder, processes everything present at start
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,7 @@ from tradeflow.session import new_run_dir
 from tradeflow.sinks.docstore import FileDocumentStore
 from tradeflow.sinks.paths import read_or_empty
 from tradeflow.sinks.routed import ROUTE_COLUMNS, read_routed, routed_schema
+from tradeflow.sinks.stores import Store, feed_stores, read_store
 from tradeflow.sources.tables import read_table
 from tradeflow.streaming import exact_windows as W
 from tradeflow.streaming import monitors as M
@@ -177,6 +180,24 @@ def dedup_stream_by_trade_id(spark: SparkSession, root: str) -> DataFrame:
     return first.select(*POS, "enqueued_time", *TRADE_FIELDS)
 
 
+def feed_several_stores_stream(spark: SparkSession, root: str, source_format: str = "parquet",
+                               source_options: dict[str, str] | None = None, source_columns: dict[str, str] | None = None,
+                               stores: list[Store] | None = None) -> DataFrame:
+    """The validated stream written to several stores on files, each read back.
+
+    By default the landed bus feeds a store in a columnar format and one in a text format.
+    """
+    base = new_run_dir(spark, "stores")
+    stores = stores or [Store("main", "parquet", {"path": f"{base}/main"}), Store("second", "json", {"path": f"{base}/second"})]
+    bus = S.open_bus_stream(spark, source_format, source_options or bus_files(root), parallelism=_parallelism(spark),
+                            source_columns=source_columns)
+    S.run_to_end(bus.writeStream.foreachBatch(feed_stores(stores, S.validated_rows))
+                 .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
+    schema = S.disposition_schema()
+    documents = [read_store(spark, store, schema).select(F.lit(store.name).alias("store"), "*") for store in stores]
+    return reduce(DataFrame.union, documents)
+
+
 def stream_window_state_exact(spark: SparkSession, root: str) -> DataFrame:
     """Alerts per trader and average prices per symbol as window totals that follow late first deliveries."""
     base = new_run_dir(spark, "exact-windows")

@@ -6,14 +6,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema``, or an empty frame if nothing was written.
+def read_or_empty(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """Read files at ``path`` with ``schema``, or an empty frame if nothing was written.
 
     A destination that received no rows is never created, so a missing path
     means "no rows", not an error.
     """
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(fmt).load(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], schema)

@@ -90,10 +90,10 @@ def routed_schema(row_schema: T.StructType, extra_partitions=()) -> T.StructType
 
 
 def read_routed(spark: SparkSession, path: str, schema: T.StructType,
-                database: str | None = None, collection: str | None = None) -> DataFrame:
+                database: str | None = None, collection: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Read destinations back with a fixed schema; optional route filters prune folders."""
     fields = [f for f in schema.fields if f.name != LONG_ROUTE]
-    df = read_or_empty(spark, path, T.StructType([*fields, T.StructField(LONG_ROUTE, T.ArrayType(T.StringType()))]))
+    df = read_or_empty(spark, path, T.StructType([*fields, T.StructField(LONG_ROUTE, T.ArrayType(T.StringType()))]), fmt)
     for column, name in zip(ROUTE_COLUMNS, (database, collection)):
         if name is not None:
             df = df.where(F.col(column) == _folder(F.lit(name), column)[1])

@@ -25,12 +25,15 @@ BUS_SCHEMA = T.StructType([
     T.StructField("body", T.BinaryType()),
 ])
 
-# Options that bound how much one micro-batch reads, per source format.
-_RATE_LIMIT_OPTION = {
-    "kafka": "maxOffsetsPerTrigger",
-    "parquet": "maxFilesPerTrigger",
-    "json": "maxFilesPerTrigger",
-    "orc": "maxFilesPerTrigger",
+#: Formats whose streams follow the files of a folder. All others are live feeds.
+FILE_FORMATS = ("parquet", "orc", "json")
+
+#: Where live feeds keep what the bus columns hold. A feed that is not listed has the bus's own names.
+FEED_COLUMNS = {
+    "kafka": {"partition_id": "partition", "sequence_number": "offset", "enqueued_time": "timestamp", "partition_key": "key",
+              "body": "value"},
+    "eventhubs": {"partition_id": "partition", "sequence_number": "sequenceNumber", "enqueued_time": "enqueuedTime",
+                  "partition_key": "partitionKey", "body": "body"},
 }
 
 
@@ -70,44 +73,24 @@ def read_bus(spark: SparkSession, root: str, for_parsing: bool = True) -> DataFr
     return spread(df) if for_parsing else df
 
 
-def read_bus_stream(spark: SparkSession, path: str, fmt: str = "parquet",
-                    max_per_trigger: int | None = None,
-                    options: dict[str, str] | None = None) -> DataFrame:
-    """Landed bus files as a stream, from the earliest file on.
+def read_bus_stream(spark: SparkSession, fmt: str, options: dict[str, str], columns: dict[str, str] | None = None,
+                    max_per_trigger: int | None = None) -> DataFrame:
+    """The bus as a stream from its earliest event, through any format that Spark can stream.
 
-    ``max_per_trigger`` caps each micro-batch (files for file formats); it
-    changes how many micro-batches a backlog takes, never the rows.
+    ``options`` go to the format as they are: a ``path`` for files, an endpoint for a live feed, which
+    needs no path. ``columns`` tells which source column holds each bus column; what it leaves
+    out is null. By default the format's own names apply (:data:`FEED_COLUMNS`), or those of the
+    bus. ``max_per_trigger`` bounds a micro-batch, in files or for ``kafka`` in events; other feeds
+    have options of their own for that. It never changes the rows.
     """
-    reader = spark.readStream.format(fmt).schema(BUS_SCHEMA)
+    columns = columns or FEED_COLUMNS.get(fmt) or {f.name: f.name for f in BUS_SCHEMA}
+    reader = spark.readStream.format(fmt)
+    if fmt in FILE_FORMATS:
+        reader = reader.schema(T.StructType([T.StructField(columns[f.name], f.dataType) for f in BUS_SCHEMA if f.name in columns]))
+    if fmt == "kafka":
+        reader = reader.option("startingOffsets", "earliest")
     if max_per_trigger:
-        reader = reader.option(_RATE_LIMIT_OPTION.get(fmt, "maxFilesPerTrigger"),
-                               str(max_per_trigger))
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    return reader.load(path)
-
-
-def read_bus_events_stream(spark: SparkSession, fmt: str, options: dict[str, str],
-                           max_events_per_trigger: int | None = None) -> DataFrame:
-    """A live bus endpoint (``kafka`` format) as a stream of bus columns.
-
-    Starts at the earliest offset unless ``options`` say otherwise and maps the
-    endpoint's own columns onto the bus schema. Rate limiting uses
-    ``maxOffsetsPerTrigger``.
-    """
-    reader = spark.readStream.format(fmt).option("startingOffsets", "earliest")
-    if max_events_per_trigger:
-        reader = reader.option(_RATE_LIMIT_OPTION.get(fmt, "maxOffsetsPerTrigger"),
-                               str(max_events_per_trigger))
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    raw = reader.load()
-    return raw.select(
-        F.col("partition").cast("int").alias("partition_id"),
-        F.col("offset").cast("long").alias("sequence_number"),
-        F.col("timestamp").alias("enqueued_time"),
-        F.col("key").cast("string").alias("partition_key"),
-        F.lit(None).cast("string").alias("publisher"),
-        F.lit(None).cast("string").alias("content_type"),
-        F.col("value").alias("body"),
-    )
+        reader = reader.option("maxOffsetsPerTrigger" if fmt == "kafka" else "maxFilesPerTrigger", str(max_per_trigger))
+    feed = reader.options(**options).load()
+    return feed.select(*[(F.col(columns[f.name]) if f.name in columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in BUS_SCHEMA])

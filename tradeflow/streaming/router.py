@@ -20,28 +20,20 @@ from tradeflow.operators.parse import parse_trades
 from tradeflow.operators.route import assign_disposition, route_unvalidated
 from tradeflow.operators.validate import flag_illegal, flag_normalized
 from tradeflow.sinks.routed import ROUTE_COLUMNS, with_route_folders
-from tradeflow.sources.bus import by_position, read_bus_events_stream, read_bus_stream
+from tradeflow.sources.bus import by_position, read_bus_stream
 
 POSITION = ("partition_id", "sequence_number")
 
 
 def open_bus_stream(spark: SparkSession, source_format: str, source_options: dict[str, str],
-                    max_per_trigger: int | None = None,
-                    parallelism: int | None = None) -> DataFrame:
-    """The bus as a stream from its earliest position.
-
-    File formats read ``source_options['path']`` (other options pass through);
-    ``kafka`` reads a live endpoint named by the options (its ``minPartitions``
-    option splits offset ranges without a shuffle). ``parallelism`` spreads
-    each micro-batch over that many tasks by bus position before parsing, for
-    sources that deliver few large partitions.
+                    max_per_trigger: int | None = None, parallelism: int | None = None,
+                    source_columns: dict[str, str] | None = None) -> DataFrame:
+    """The bus as a stream from its earliest position (see :func:`tradeflow.sources.bus.read_bus_stream`).
+
+    ``parallelism`` spreads each micro-batch over that many tasks by bus position before parsing, for
+    sources that deliver few large partitions. (``kafka`` has ``minPartitions``, which needs no shuffle.)
     """
-    opts = dict(source_options)
-    if source_format == "kafka":
-        bus = read_bus_events_stream(spark, source_format, opts, max_per_trigger)
-    else:
-        path = opts.pop("path")
-        bus = read_bus_stream(spark, path, source_format, max_per_trigger, opts)
+    bus = read_bus_stream(spark, source_format, source_options, source_columns, max_per_trigger)
     return by_position(bus, parallelism) if parallelism else bus
 
 
@@ -89,8 +81,8 @@ def start_validated_router(spark: SparkSession, source_format: str,
                            checkpoint_path: str, catalog: dict[str, RuleSet] | None = None,
                            trigger: str | None = "availableNow",
                            max_per_trigger: int | None = None,
-                           parallelism: int | None = None,
-                           normalize_classes: bool = False) -> StreamingQuery:
+                           parallelism: int | None = None, normalize_classes: bool = False,
+                           source_columns: dict[str, str] | None = None) -> StreamingQuery:
     """Flagship: validate, alert and route bus events as a checkpointed stream.
 
     Alerts land only in ``alerts/illegal_trades``, undetermined and unroutable
@@ -100,7 +92,7 @@ def start_validated_router(spark: SparkSession, source_format: str,
     or a processing-time interval such as ``"30 seconds"`` for a continuous run.
     ``normalize_classes`` opts in to choosing rules by the normalised class.
     """
-    bus = open_bus_stream(spark, source_format, source_options, max_per_trigger, parallelism)
+    bus = open_bus_stream(spark, source_format, source_options, max_per_trigger, parallelism, source_columns)
     rows = validated_rows(bus, catalog, normalize_classes=normalize_classes)
     return start_partitioned(rows, output_path, checkpoint_path, trigger)
 
@@ -109,9 +101,10 @@ def start_unvalidated_router(spark: SparkSession, source_format: str,
                              source_options: dict[str, str], output_path: str,
                              checkpoint_path: str, trigger: str | None = "availableNow",
                              max_per_trigger: int | None = None,
-                             parallelism: int | None = None) -> StreamingQuery:
+                             parallelism: int | None = None,
+                             source_columns: dict[str, str] | None = None) -> StreamingQuery:
     """Route bus events by normalised class and capture system, without rules."""
-    bus = open_bus_stream(spark, source_format, source_options, max_per_trigger, parallelism)
+    bus = open_bus_stream(spark, source_format, source_options, max_per_trigger, parallelism, source_columns)
     rows = route_unvalidated(parse_trades(bus))
     return start_partitioned(rows, output_path, checkpoint_path, trigger)
 
@@ -120,9 +113,10 @@ def start_single_destination(spark: SparkSession, source_format: str,
                              source_options: dict[str, str], output_path: str,
                              checkpoint_path: str, database: str = "Trades",
                              collection: str = "Collection1",
-                             trigger: str | None = "availableNow") -> StreamingQuery:
+                             trigger: str | None = "availableNow",
+                             source_columns: dict[str, str] | None = None) -> StreamingQuery:
     """Append every parsed event, unvalidated, to one fixed destination."""
-    bus = open_bus_stream(spark, source_format, source_options)
+    bus = open_bus_stream(spark, source_format, source_options, source_columns=source_columns)
     rows = parse_trades(bus, keep=()).select(*TRADE_FIELDS) \
         .withColumn("route_db", F.lit(database)).withColumn("route_collection", F.lit(collection))
     return start_partitioned(rows, output_path, checkpoint_path, trigger)
