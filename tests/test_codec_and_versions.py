@@ -1,14 +1,18 @@
 """Round trips of the codec, and version picks against plain Python."""
 
 import math
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tradeflow.functions.codec import TRADE_FIELDS, body_text
+from tests import brute
+from tradeflow.functions.codec import CORRUPT_COLUMN, TRADE_FIELDS, body_text
 from tradeflow.operators.parse import parse_trades
 from tradeflow.plans import parsing, quality, sinks
+from tradeflow.sources.bus import BUS_SCHEMA
 
 
 def _key(row):
@@ -118,3 +122,38 @@ def test_upsert_route_changes_balance(spark, sf001):
     assert sum(r.docs_after for r in rows) == merged
     for r in rows:
         assert r.docs_after == r.docs_before + r.added - r.removed
+
+
+def _made_up_bodies():
+    """Bodies with repeated keys, numbers as text, and field names inside other values."""
+    rng = random.Random(3)
+    texts = ['"a"', '"say \\"symbol\\": 5, {"', "null", "1.50", "1e5", "-0", "123456789012345678901234567890", '"NaN"']
+    numbers = ["5", "1.5", '"7"', "null", '"NaN"', "0.1e1", "99999999999", "-3"]
+    bodies = []
+    for _ in range(400):
+        pairs = []
+        for _ in range(rng.randint(0, 7)):
+            field = rng.choice([*TRADE_FIELDS, "price", "quantity", "quantity", "note"])
+            pairs.append(f'"{field}"{rng.choice(["", " "])}:{rng.choice(["", " "])}{rng.choice(numbers if field in ("price", "quantity") else texts)}')
+        body = "{" + ", ".join(pairs) + rng.choice(["}", "\n}", '}{"price":3,"quantity":4}', "", '} "symbol": 7'])
+        bodies.append(body.encode())
+    extra = ", ".join(f'"k{i}": "{{\\u00e9"' for i in range(5000))
+    bodies.append(f'{{"price": 1, {extra}, "price": "x", "symbol": 1.50}}'.encode())
+    return [*bodies, b"{'tradeId':'a','symbol':'S'}", b'{"price": 01}', b'{"symbol": 01}', b'[{"symbol": 5}]', b"", None]
+
+
+def test_repeated_keys_and_literal_numbers(spark, scratch):
+    bodies = _made_up_bodies()
+    bus = spark.createDataFrame([(0, i, None, None, None, None, b) for i, b in enumerate(bodies)], BUS_SCHEMA)
+    for price_type, double in ((T.FloatType(), False), (T.DoubleType(), True)):
+        for row in parse_trades(bus, price_type=price_type, keep_corrupt=True).collect():
+            want = brute.parse(bodies[row.sequence_number], double)
+            assert _key(row) == tuple("nan" if want[f] != want[f] else want[f] for f in TRADE_FIELDS), bodies[row.sequence_number]
+            assert row[CORRUPT_COLUMN] in (None, (bodies[row.sequence_number] or b"").decode())
+    bus.write.parquet(f"{scratch}/bus_messages.parquet")
+    lost = dict.fromkeys(TRADE_FIELDS, 0)
+    for body in bodies:
+        sent, got = brute.first_object((body or b"").decode()) or {}, brute.parse(body)
+        for field in TRADE_FIELDS:
+            lost[field] += sent.get(field) is not None and got[field] is None
+    assert {r.field: r.bad_rows for r in quality.field_type_errors(spark, scratch).collect()} == lost

@@ -70,6 +70,10 @@ def test_a_repeated_restart_adds_nothing(spark, data_dir, scratch):
     done = bus.groupBy("partition_id").agg(F.max("sequence_number").alias("end_sequence_number")).withColumns(
         {"consumer_group": F.lit("g"), "batch_id": F.lit(0).cast("long"), "committed_at": F.current_timestamp()})
     routing.resume_validated_router(bus, done, "g", f"{scratch}/none", f"{scratch}/commits-none")
+    # With nothing left to do there is no progress to log.
+    both = commits.unionByName(spark.read.parquet(f"{scratch}/commits1"))
+    routing.resume_validated_router(bus, both, "validated-router", f"{scratch}/out", f"{scratch}/commits-again")
+    assert spark.read.parquet(f"{scratch}/commits1").count() > 0 == spark.read.parquet(f"{scratch}/commits-again").count()
 
 
 def test_single_quotes_and_trailing_line_feeds_are_refused(spark):

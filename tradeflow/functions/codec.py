@@ -47,6 +47,20 @@ def is_blank_body(body: Column | str = "body") -> Column:
 QUOTED_INFINITY = r'"price"\s*:\s*"[+-]?(Infinity|INF)"'
 
 
+# A number sent in a text field counts as its literal text, which the JSON reader would write anew (1.50 as 1.5).
+# Inside a string value the quotes of a field name are escaped, so none of these patterns matches there.
+BARE_TEXT = (r'"(' + "|".join(f for f in TRADE_FIELDS if f not in ("price", "quantity"))
+             + r')"(\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])')
+# Of a repeated key the last value counts, even one that is no number; the JSON reader would keep the one before.
+# Between the two keys there are whole strings and other text of the same object.
+REPEATED_NUMBER = (r'"(price|quantity)"(?=\s*:[^{}"]*+(?:"(?!\1"\s*:)[^"\\]*+(?:\\.[^"\\]*+)*+"[^{}"]*+)*+"\1"\s*:)')
+
+
+def plain_json(text: Column) -> Column:
+    """Body text with bare numbers in text fields quoted and overruled prices and quantities renamed."""
+    return F.regexp_replace(F.regexp_replace(text, BARE_TEXT, '"$1"$2"$3"'), REPEATED_NUMBER, '"-"')
+
+
 def parse_options(keep_corrupt: bool = False) -> dict[str, str]:
     """Lenient JSON reading, optionally keeping the text of records that fail."""
     options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
@@ -66,7 +80,7 @@ def parse_schema(price_type: T.DataType = T.FloatType(), keep_corrupt: bool = Fa
 def raw_trade(text: Column, price_type: T.DataType = T.FloatType(),
               keep_corrupt: bool = False) -> Column:
     """``from_json`` of body text against the trade schema (see :func:`parse_trade`)."""
-    return F.from_json(text, parse_schema(price_type, keep_corrupt), parse_options(keep_corrupt))
+    return F.from_json(plain_json(text), parse_schema(price_type, keep_corrupt), parse_options(keep_corrupt))
 
 
 def quoted_infinity(price: Column, text: Column) -> Column:
@@ -95,7 +109,7 @@ def parse_trade(text: Column, price_type: T.DataType = T.FloatType(),
         "price", F.when(bad, F.lit(None).cast(price_type)).otherwise(parsed["price"]))
     if keep_corrupt:
         fixed = fixed.withField(CORRUPT_COLUMN,
-                                F.when(bad, text).otherwise(parsed[CORRUPT_COLUMN]))
+                                F.when(bad | parsed[CORRUPT_COLUMN].isNotNull(), text))
     return F.when(parsed.isNotNull(), fixed)
 
 

@@ -37,7 +37,7 @@ def parse_trades(bus: DataFrame, keep=POSITION, price_type: T.DataType = T.Float
     bad = quoted_infinity(F.col("price"), body_text("_body"))
     fixes = {"price": F.when(bad, F.lit(None).cast(price_type)).otherwise(F.col("price"))}
     if keep_corrupt:
-        fixes[CORRUPT_COLUMN] = F.when(bad, body_text("_body")).otherwise(F.col(CORRUPT_COLUMN))
+        fixes[CORRUPT_COLUMN] = F.when(bad | F.col(CORRUPT_COLUMN).isNotNull(), body_text("_body"))
     fields = [fixes[f.name].alias(f.name) if f.name in fixes else F.col(f.name)
               for f in schema.fields]
     return staged.select(*keep, *extra, *fields)

@@ -1,8 +1,8 @@
-"""Robust per-group statistics: exact median and median absolute deviation."""
+"""Robust per-group statistics: exact quantiles, median and median absolute deviation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,3 +16,28 @@ def median_mad(df: DataFrame, key: str, value: str) -> DataFrame:
     dev = df.join(med, key).withColumn("_dev", F.abs(F.col(value) - F.col("median")))
     mad = dev.groupBy(key).agg(F.percentile("_dev", 0.5).alias("mad"))
     return med.join(mad, key)
+
+
+def discrete_quantiles(df: DataFrame, keys: list[str], value: str, percents: dict[str, int], width: int = 2**20) -> DataFrame:
+    """Per group, the least ``value`` that at least a percentage of its values don't exceed, for each named percentage.
+
+    ``value`` is a whole number; nulls are left out. Values are counted in ranges of ``width``
+    first. Only those in the range that holds a quantile are then counted one by one. So no task sorts a group's
+    rows, only its ranges or the at most ``width`` different values of one.
+    """
+    rows = df.where(F.col(value).isNotNull()).withColumn("_range", F.floor(F.col(value) / width))
+    ranges = rows.groupBy(*keys, "_range").agg(F.count("*").alias("_n"))
+    total = F.sum("_n").over(Window.partitionBy(*keys))
+    until = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_range"))
+    wanted = F.array(*[F.struct(F.lit(name).alias("name"), F.expr(f"(_total * {percent} + 99) div 100").alias("rank"))
+                       for name, percent in percents.items()])
+    hits = (ranges.withColumns({"_total": total, "_until": until}).select("*", F.explode(wanted).alias("_w"))
+            .where("_w.rank <= _until and _w.rank > _until - _n")
+            .select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], F.col("_range").alias("_hit"), F.col("_w.name").alias("_name"),
+                    (F.col("_w.rank") - F.col("_until") + F.col("_n")).alias("_rank")))
+    single = rows.groupBy(*keys, "_range", value).agg(F.count("*").alias("_n"))
+    same = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
+    reached = F.sum("_n").over(Window.partitionBy(*keys, "_name").orderBy(value))
+    found = (single.join(hits, [*same, F.col("_range") == F.col("_hit")]).withColumn("_reached", reached)
+             .where("_reached >= _rank"))
+    return found.groupBy(*keys).agg(*[F.min(F.when(F.col("_name") == name, F.col(value))).alias(name) for name in percents])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.functions.codec import TRADE_FIELDS, body_text, is_blank_body
+from tradeflow.functions.codec import TRADE_FIELDS, body_text, is_blank_body, parse_options
 from tradeflow.functions.times import iso_instant, trade_time_forms, utc_trunc
 from tradeflow.operators.gaps import sequence_gaps
 from tradeflow.operators.parse import parse_trades as _parse
@@ -38,7 +38,7 @@ def field_type_errors(spark: SparkSession, root: str) -> DataFrame:
     malformed body is null in both parses, so it never counts.
     """
     t = trades(spark, root, extra=("body_text",))
-    present = F.from_json(F.col("body_text"), _TEXT_SCHEMA)
+    present = F.from_json(F.col("body_text"), _TEXT_SCHEMA, parse_options())
     t = t.withColumn("_present", present)
     totals = t.agg(*[F.count(F.when(F.col("_present")[f].isNotNull() & F.col(f).isNull(), 1))
                      .alias(f) for f in TRADE_FIELDS])
