@@ -140,13 +140,14 @@ def test_stream_dedup_equals_batch_first_delivery(spark, scratch, sf001):
 
 def test_reroute_moves_rows_without_losing_or_doubling(spark, scratch, sf001):
     from tradeflow.sinks.maintenance import reroute_quarantined
-    store, next_store = f"{scratch}/store", f"{scratch}/store-next"
+    from tradeflow.sinks.versions import commit_rows, read_version
+    store = f"{scratch}/store"
     rows = S.validated_rows(spark.read.parquet(f"{sf001}/bus_messages.parquet"))
-    R.write_routed(rows, store)
+    commit_rows(rows, store)
     before = Counter((r.partition_id, r.sequence_number) for r in
-                     R.read_routed(spark, store, S.disposition_schema()).collect())
-    report = reroute_quarantined(spark, store, next_store, S.disposition_schema()).collect()
-    after_df = R.read_routed(spark, next_store, S.disposition_schema())
+                     read_version(spark, store, S.disposition_schema()).collect())
+    report = reroute_quarantined(spark, store, S.disposition_schema()).collect()
+    after_df = read_version(spark, store, S.disposition_schema())
     after = Counter((r.partition_id, r.sequence_number) for r in after_df.collect())
     assert before == after
     moved = {(r.partition_id, r.sequence_number) for r in report
@@ -156,7 +157,7 @@ def test_reroute_moves_rows_without_losing_or_doubling(spark, scratch, sf001):
                for r in after_df.where("route_db = 'quarantine'").collect()}
     assert not (moved & still_q)
     unchanged = Counter((r.partition_id, r.sequence_number) for r in
-                        R.read_routed(spark, store, S.disposition_schema()).collect())
+                        read_version(spark, store, S.disposition_schema(), version=1).collect())
     assert unchanged == before
 
 

@@ -16,7 +16,8 @@ from tradeflow.operators.validate import flag_illegal
 from tradeflow.operators.versions import latest_version
 from tradeflow.plans.common import BUS_META, disposed, trades
 from tradeflow.session import new_run_dir
-from tradeflow.sinks.routed import read_routed, routed_schema, write_routed
+from tradeflow.sinks.maintenance import merge_documents
+from tradeflow.sinks.versions import commit_rows, read_version
 from tradeflow.sources.tables import read_table
 
 POS = ("partition_id", "sequence_number")
@@ -254,17 +255,19 @@ def upsert_store(store: DataFrame, bus_current: DataFrame, bus_unkeyed: DataFram
 def upsert_routed_trades(spark: SparkSession, root: str) -> DataFrame:
     """The routed store after merging the latest bus version of each trade.
 
-    The merged store is written as a new version partitioned by route: a trade
-    whose route changed leaves its old route, since every route is rewritten
-    from the merged rows. Returns the new version as read back.
+    Routes that lose documents are written again and new documents are added to theirs; all
+    other routes stay as they are. Returns the new version as read back.
     """
     cur = current_trades(spark, root)
     unkeyed = assign_disposition(flag_illegal(
         trades(spark, root).where(F.col("tradeId").isNull())))
-    merged = upsert_store(read_table(spark, root, "route_store"), cur, unkeyed)
-    out = new_run_dir(spark, "store-version")
-    write_routed(merged, out, mode="overwrite")
-    return read_routed(spark, out, routed_schema(merged.schema)).select(*merged.columns)
+    documents = read_table(spark, root, "route_store")
+    merged = upsert_store(documents, cur, unkeyed).checkpoint()
+    store = new_run_dir(spark, "store")
+    before = documents.withColumn("origin", F.lit("store")).select(*merged.columns)
+    commit_rows(before, store)
+    merge_documents(before, merged, store)
+    return read_version(spark, store, merged.schema)
 
 
 def route_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.functions.codec import TRADE_FIELDS
-from tradeflow.functions.routing import (DISPOSITIONS, RESERVED_DATABASES, default_collection,
+from tradeflow.functions.routing import (DISPOSITIONS, QUARANTINE_DB, RESERVED_DATABASES, default_collection,
                                          default_database, normalize_name)
 from tradeflow.functions.times import utc_date
 from tradeflow.operators.parse import all_fields_null, drop_null_payloads as _drop_null
@@ -15,8 +15,9 @@ from tradeflow.operators.route import assign_disposition as _assign
 from tradeflow.operators.validate import flag_illegal as _flag
 from tradeflow.plans.common import disposed, flagged, trades
 from tradeflow.session import new_run_dir
-from tradeflow.sinks.maintenance import record_progress, reroute_quarantined
+from tradeflow.sinks.maintenance import record_progress, reroute_quarantined, revalidate_documents, salvage_quarantined
 from tradeflow.sinks.routed import read_routed, routed_schema, write_routed
+from tradeflow.sinks.versions import commit_rows
 from tradeflow.sources.bus import read_bus
 from tradeflow.sources.tables import read_table
 from tradeflow.streaming.router import disposition_schema
@@ -162,19 +163,35 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
 def reroute_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined events re-judged with class normalisation switched on.
 
-    The bus is first routed into a store the usual way. The next store version
-    then holds quarantined rows that now get a verdict and a route in their new
-    destinations, and no longer in quarantine. Returns every quarantined row's
+    The bus is first routed into a store the usual way. Quarantined rows that now get a verdict
+    and a route then move to their new destinations. Returns every quarantined row's
     old and new disposition and new route.
     """
-    base = new_run_dir(spark, "reroute")
-    write_routed(disposed(spark, root), f"{base}/store-v1")
-    report = reroute_quarantined(spark, f"{base}/store-v1", f"{base}/store-v2",
-                                 disposition_schema())
+    store = new_run_dir(spark, "reroute")
+    commit_rows(disposed(spark, root), store)
+    report = reroute_quarantined(spark, store, disposition_schema())
     return report.select(*POS, "tradeId", "old_disposition", "new_disposition", "route_db",
                          "route_collection")
 
 
+def salvage_quarantined_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined events read again with repairs for how they were encoded, then judged and routed."""
+    store = new_run_dir(spark, "salvage")
+    rows = disposed(spark, root, keep=(*POS, "body"))
+    commit_rows(rows.withColumn("body", F.when(F.col("route_db") == QUARANTINE_DB, F.col("body"))), store)
+    report = salvage_quarantined(spark, store, rows.schema)
+    return report.select(*POS, *TRADE_FIELDS, "repaired", "is_illegal", "disposition", "route_db", "route_collection")
+
+
+def revalidate_store_with_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored document judged again by the rule table, and moved where its destination changes."""
+    documents, store = read_table(spark, root, "route_store"), new_run_dir(spark, "revalidate")
+    commit_rows(documents, store)
+    return revalidate_documents(spark, store, documents.schema, read_table(spark, root, "asset_rules")).select(
+        "doc_id", "tradeId", "old_is_illegal", "is_illegal", "disposition", "old_route_db", "old_route_collection",
+        "route_db", "route_collection", "moved")
+
+
 def publisher_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per producer: rows, empty bodies, field-less bodies, quarantined and alerted rows."""
     d = disposed(spark, root, keep=("publisher",), extra=("blank_body",))

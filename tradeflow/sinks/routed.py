@@ -97,5 +97,10 @@ def read_routed(spark: SparkSession, path: str, schema: T.StructType,
     for column, name in zip(ROUTE_COLUMNS, (database, collection)):
         if name is not None:
             df = df.where(F.col(column) == _folder(F.lit(name), column)[1])
+    return full_routes(df, [f.name for f in fields])
+
+
+def full_routes(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns of rows read from route folders, with routes under their full names."""
     full = {c: F.coalesce(F.col(LONG_ROUTE)[i], F.col(c)) for i, c in enumerate(ROUTE_COLUMNS)}
-    return df.select(*(full[f.name].alias(f.name) if f.name in full else f.name for f in fields))
+    return df.select(*(full[c].alias(c) if c in full else c for c in columns))
