@@ -1,22 +1,26 @@
 """Writers and streaming jobs: names survive, retries and restarts add nothing."""
 
+import glob
+import json
 import os
 from collections import Counter
+from urllib.parse import quote
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tests import brute
 from tradeflow.functions.codec import TRADE_FIELDS, TRADE_SCHEMA
 from tradeflow.operators.parse import parse_trades
 from tradeflow.operators.route import assign_disposition
 from tradeflow.operators.validate import flag_illegal
 from tradeflow.operators.versions import first_delivery
 from tradeflow.sinks import routed as R
-from tradeflow.sinks.docstore import FileDocumentStore, insert_by_route, name_error
+from tradeflow.sinks.docstore import insert_by_route
 from tradeflow.sources.bus import BUS_SCHEMA
 from tradeflow.streaming import monitors as M
 from tradeflow.streaming import router as S
-from tradeflow.streaming.batches import replay_safe_router
+from tradeflow.streaming.batches import replay_safe_router, tolerant_store_hook
 
 POS = ["partition_id", "sequence_number"]
 
@@ -69,26 +73,83 @@ def test_append_twice_doubles(spark, scratch):
     assert back.count() == 4
 
 
-def test_tolerant_sink_returns_rejects_and_survives_retries(spark, scratch, sf001):
+class FolderClient:
+    """A client of a made-up document store: one file for each bulk insert, replaced when it comes again."""
+
+    def __init__(self, root):
+        self.root = root
+
+    def insert_many(self, database, collection, docs, part):
+        if database == "bad.name":
+            return "refused"
+        folder = os.path.join(self.root, quote(database, safe=""), quote(collection, safe=""))
+        os.makedirs(folder, exist_ok=True)
+        with open(f"{folder}/{part}", "w") as f:
+            json.dump([[d["partition_id"], d["sequence_number"]] for d in docs], f)
+
+    def stored(self):
+        return Counter(tuple(d) for path in glob.glob(f"{self.root}/*/*/*") for d in json.load(open(path)))
+
+
+def test_a_client_returns_rejects_and_survives_retries(spark, scratch, sf001):
     rows = assign_disposition(flag_illegal(parse_trades(
         spark.read.parquet(f"{sf001}/bus_messages.parquet"))))
     # One made-up route name that a document store refuses.
     rows = rows.withColumn("route_db", F.when(F.col("sequence_number") % 97 == 0,
                                               F.lit("bad.name")).otherwise(F.col("route_db")))
     store_root = f"{scratch}/store"
-    status = insert_by_route(rows, lambda: FileDocumentStore(store_root),
-                             keep=[*POS, "route_db", "route_collection"],
-                             doc_columns=[*POS, *TRADE_FIELDS])
-    first = status.collect()
-    second = status.collect()
-    assert len(first) == rows.count() == len(second)
-    failed = [r for r in first if r.status == "failed"]
-    assert failed and all(r.route_db == "bad.name" and r.error for r in failed)
-    written = Counter((r.partition_id, r.sequence_number) for r in first if r.status == "written")
-    stored = Counter((d["partition_id"], d["sequence_number"])
-                     for d in FileDocumentStore(store_root).read_all())
-    assert stored == written
-    assert name_error("ok", "fine") is None and name_error("", "x")
+    written = Counter()
+    for batch_id in range(2):
+        status = insert_by_route(rows, lambda: FolderClient(store_root), keep=[*POS, "route_db", "route_collection"],
+                                 doc_columns=[*POS, *TRADE_FIELDS], batch_id=batch_id)
+        first = status.collect()
+        second = status.collect()
+        assert len(first) == rows.count() == len(second)
+        failed = [r for r in first if r.status == "failed"]
+        assert failed and all(r.route_db == "bad.name" and r.error for r in failed)
+        written += Counter((r.partition_id, r.sequence_number) for r in first if r.status == "written")
+        assert FolderClient(store_root).stored() == written
+
+
+def test_stored_batches_stay_when_others_follow_or_come_again(spark, scratch):
+    # Made-up destinations: valid, refused and missing ones.
+    names = [("db", "coll"), ("d.b", "coll"), ("db", None), ("", "x"), ("db", "system.x"), ("db", "a$"), ("é" * 32, "x"), ("db", "y" * 260),
+             ("zürich", "a/b ../c")]
+    rows = [(i, *names[i % len(names)]) for i in range(45)]
+    hook = tolerant_store_hook(f"{scratch}/store", f"{scratch}/status", db_col="d", coll_col="c")
+    for batch_id in (0, 1, 2, 2, 1):
+        hook(spark.createDataFrame(rows[batch_id * 15:][:15], "i int, d string, c string"), batch_id)
+    status = spark.read.parquet(f"{scratch}/status").collect()
+    assert sorted((r.i, r.d, r.c) for r in status) == sorted(rows, key=lambda r: r[0])
+    assert {(r.d, r.c) for r in status if r.status == "written"} == {names[0], names[-1]}
+    assert all((r.error is None) == (r.status == "written") for r in status)
+    store = R.read_routed(spark, f"{scratch}/store", R.routed_schema(spark.createDataFrame([], "i int").schema, ("batch_id",))).collect()
+    assert sorted((r.i, r.route_db, r.route_collection) for r in store) == sorted((r.i, r.d, r.c) for r in status if r.status == "written")
+
+
+def test_best_effort_routing_of_the_bus(spark, odd_dir, bus_rows):
+    from tradeflow.plans import streams
+    want = Counter()
+    for r in bus_rows:
+        if not r["blank"]:
+            t = brute.parse(r["body"], double=True)
+            want[(r["partition_id"], r["sequence_number"], t["tradeId"], str(t["price"]), t["quantity"],
+                  "default_database" if t["assetClass"] is None else t["assetClass"],
+                  "default_collection" if t["tradeCaptureSystem"] is None else t["tradeCaptureSystem"])] += 1
+    got = streams.best_effort_raw_routing(spark, odd_dir).collect()
+    assert Counter((r.partition_id, r.sequence_number, r.tradeId, str(r.price), r.quantity, r.database, r.collection) for r in got) == want
+    assert {r.status for r in got} == {"written", "failed"}
+
+
+def test_a_continuous_run_ends_after_its_time(spark, scratch, sf001):
+    landing, table = _bus_files(spark, sf001, scratch)
+    start = lambda name: S.start_raw_copy(spark, "parquet", {"path": landing}, f"{scratch}/{name}", f"{scratch}/{name}-ckpt", trigger="1 second")
+    assert not S.run_to_end(start("stopped"), 5).isActive
+    query = S.run_to_end(start("waited"), 1, stop_on_timeout=False)
+    assert query.isActive
+    query.processAllAvailable()
+    query.stop()
+    assert spark.read.parquet(f"{scratch}/waited").count() == table.num_rows
 
 
 def test_flagship_stream_equals_batch_and_restarts_cleanly(spark, scratch, sf001):
@@ -192,16 +253,6 @@ def test_restart_after_write_before_commit_adds_nothing(spark, scratch, sf001):
         spark.read.parquet(landing).groupBy(*POS).count().where("count > 1").count()
 
 
-def test_document_store_accepts_file_uris(scratch):
-    import pytest
-    store = FileDocumentStore(f"file:{scratch}/docs")
-    assert store.insert_many("db", "coll", [{"a": 1}], "part-0") is None
-    assert os.path.exists(f"{scratch}/docs/db/coll/part-0.jsonl")
-    assert store.read_all() == [{"a": 1}]
-    with pytest.raises(ValueError):
-        FileDocumentStore("hdfs://cluster/docs")
-
-
 def test_normalized_stream_and_publisher(spark, scratch, sf001):
     landing, table = _bus_files(spark, sf001, scratch, parts=2)
     out = f"{scratch}/routes"

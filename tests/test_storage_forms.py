@@ -9,7 +9,7 @@ from tradeflow.functions.times import iso_instant
 from tradeflow.operators.parse import parse_trades
 from tradeflow.plans import routing, streams
 from tradeflow.sinks import routed as R
-from tradeflow.sinks.docstore import FileDocumentStore, insert_by_route
+from tradeflow.sinks.docstore import write_accepted
 from tradeflow.sources.bus import BUS_SCHEMA
 
 STREAMS = (streams.stream_source, streams.validate_alert_route_stream, streams.land_single_collection_stream,
@@ -51,10 +51,10 @@ def test_names_from_the_data_stay_inside_the_store(spark, scratch):
     df = spark.createDataFrame(rows, "route_db string, route_collection string, price double, quantity int")
     root = f"{scratch}/a/b/store"
     for order in (F.col("price"), F.desc("price")):
-        status = insert_by_route(df.orderBy(order).coalesce(1), lambda: FileDocumentStore(root)).collect()
+        status = write_accepted(df.orderBy(order).coalesce(1), root, 0).collect()
     assert sorted(r.status for r in status) == ["failed", "written", "written"]
     assert os.listdir(scratch) == ["a"] and os.listdir(f"{scratch}/a/b") == ["store"]
-    docs = sorted(FileDocumentStore(root).read_all(), key=lambda d: d["quantity"] or 0)
+    docs = sorted(R.read_routed(spark, root, R.routed_schema(df.schema, ("batch_id",))).collect(), key=lambda d: d["quantity"] or 0)
     assert len(docs) == 2 and docs[0]["price"] != docs[0]["price"]
     assert docs[0]["quantity"] is None and repr(docs[1]["quantity"]) == "1"
 

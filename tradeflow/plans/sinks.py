@@ -12,7 +12,7 @@ from tradeflow.plans.common import disposed, flagged
 from tradeflow.plans.routing import route_slice
 from tradeflow.session import new_run_dir
 from tradeflow.sinks import routed as R
-from tradeflow.sinks.docstore import FileDocumentStore, insert_by_route
+from tradeflow.sinks.docstore import write_accepted
 from tradeflow.sinks.paths import read_or_empty
 from tradeflow.sinks.publish import publish, to_messages
 from tradeflow.sources.tables import read_table
@@ -78,11 +78,6 @@ def publish_desk_trades(spark: SparkSession, root: str) -> DataFrame:
 
 def tolerant_sink(spark: SparkSession, root: str) -> DataFrame:
     """Every routed document offered to a store by route; rejects returned with errors."""
-    store_root = new_run_dir(spark, "docstore")
-    rows = disposed(spark, root)
-    status = insert_by_route(rows, lambda: FileDocumentStore(store_root),
-                             keep=[*POS, "tradeId", *R.ROUTE_COLUMNS],
-                             doc_columns=[*POS, *TRADE_FIELDS, "is_illegal"])
-    out = new_run_dir(spark, "docstore-status")
-    status.write.parquet(out)
-    return spark.read.parquet(out)
+    rows = disposed(spark, root).select(*POS, *TRADE_FIELDS, "is_illegal", *R.ROUTE_COLUMNS)
+    status = write_accepted(rows, new_run_dir(spark, "docstore"), batch_id=0)
+    return status.select(*POS, "tradeId", *R.ROUTE_COLUMNS, "status", "error")

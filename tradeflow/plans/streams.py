@@ -19,7 +19,6 @@ from tradeflow.operators.parse import drop_null_payloads, parse_trades
 from tradeflow.operators.validate import flag_illegal
 from tradeflow.plans.routing import disposition_counts
 from tradeflow.session import new_run_dir
-from tradeflow.sinks.docstore import FileDocumentStore
 from tradeflow.sinks.paths import read_or_empty
 from tradeflow.sinks.routed import ROUTE_COLUMNS, read_routed, routed_schema
 from tradeflow.sinks.stores import Store, feed_stores, read_store
@@ -120,15 +119,12 @@ def _raw_routes(batch: DataFrame) -> DataFrame:
 
 
 def best_effort_raw_routing(spark: SparkSession, root: str) -> DataFrame:
-    """Double-price events inserted at their raw routes; rejects returned with errors."""
+    """Double-price events stored at their raw routes; rejects returned with errors."""
     base = new_run_dir(spark, "best-effort")
     store_root, status_path, ckpt = f"{base}/store", f"{base}/status", f"{base}/checkpoint"
     bus = S.open_bus_stream(spark, "parquet", bus_files(root),
                              parallelism=_parallelism(spark))
-    cols = [*POS, *TRADE_FIELDS, "database", "collection"]
-    hook = tolerant_store_hook(lambda: FileDocumentStore(store_root), status_path,
-                               transform=_raw_routes, db_col="database", coll_col="collection",
-                               keep=cols, doc_columns=[*POS, *TRADE_FIELDS])
+    hook = tolerant_store_hook(store_root, status_path, transform=_raw_routes, db_col="database", coll_col="collection")
     q = (bus.writeStream.foreachBatch(hook).option("checkpointLocation", ckpt)
          .trigger(availableNow=True).start())
     S.run_to_end(q)

@@ -1,122 +1,76 @@
-"""Insert rows into a document store per partition, returning what it rejects.
-
-The store client is created once per task inside ``mapInArrow`` and receives
-each route's documents as one bulk insert, so a batch never waits on one
-network call per row. A refusal affects only its own rows: they come back with
-``status = 'failed'`` and the store's message, and the batch carries on.
-
-:class:`FileDocumentStore` is a store on a shared folder: one JSON-lines file
-per route and task partition. A retried task rewrites its own file (write to a
-temporary name, then rename), so retries never double documents. It applies
-the naming rules common to document databases, so it also shows which route
-names such a store would refuse.
+"""Offer rows to a document store that may refuse some, and return what it refused.
+
+A store refuses destinations by their names, so :func:`name_error` tells which rows it
+would take before anything is sent. :func:`write_accepted` writes those with Spark's partitioned writer and
+reports the others. :func:`insert_by_route` is for stores that are only reached through a
+client library: one client for each task, one bulk insert for each route. In both, a refusal affects
+only its own rows.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-import os
-import re
-import uuid
 from collections.abc import Iterator
 from typing import Protocol
-from urllib.parse import quote, urlparse
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradeflow.sinks.routed import ROUTE_COLUMNS, rebalance_by_route
+
 STATUS_FIELDS = [T.StructField("status", T.StringType()), T.StructField("error", T.StringType())]
 
 
 class DocumentStore(Protocol):
     def insert_many(self, database: str, collection: str, docs: list[dict],
                     part: str) -> str | None:
-        """Insert documents into one route; return an error message or None."""
-
-
-# Names a document database refuses: empty, too long, or with characters it
-# reserves (``/\\. "$*<>:|?`` and NUL for databases; ``$`` and NUL for collections,
-# which also may not start with ``system.``).
-_BAD_DB = re.compile(r'[/\\. "$*<>:|?\x00]')
-_MAX_DB_BYTES = 63
-_MAX_NAMESPACE_BYTES = 255
-
-
-def name_error(database: str | None, collection: str | None) -> str | None:
-    if not database:
-        return "database name is empty"
-    if not collection:
-        return "collection name is empty"
-    if _BAD_DB.search(database):
-        return f"invalid database name: {database!r}"
-    if len(database.encode()) > _MAX_DB_BYTES:
-        return "database name is too long"
-    if "$" in collection or "\x00" in collection or collection.startswith("system."):
-        return f"invalid collection name: {collection!r}"
-    if len(f"{database}.{collection}".encode()) > _MAX_NAMESPACE_BYTES:
-        return "namespace is too long"
-    return None
-
-
-def local_folder(path: str) -> str:
-    """A ``file:`` URI or plain path as a path the Python file API can open.
-
-    The store is written from executors with Python's own file calls, so its
-    root must be a folder mounted on every node; other schemes are refused.
+        """Insert documents into one route; return an error message or None.
+
+        ``part`` names this bulk insert. It is the same when a task or micro-batch is repeated, so
+        a store can replace what the first attempt left.
+        """
+
+
+#: Characters that document databases reserve in the names of databases, and their longest names in bytes.
+RESERVED_IN_DATABASE = r'[/\\. "$*<>:|?\x00]'
+MAX_DATABASE_BYTES, MAX_NAMESPACE_BYTES = 63, 255
+
+
+def name_error(database: Column | str, collection: Column | str) -> Column:
+    """Why a document database would refuse a destination; null if it would not."""
+    db, coll = (F.col(c) if isinstance(c, str) else c for c in (database, collection))
+    return (F.when(F.coalesce(db, F.lit("")) == "", F.lit("database name is empty"))
+            .when(F.coalesce(coll, F.lit("")) == "", F.lit("collection name is empty"))
+            .when(db.rlike(RESERVED_IN_DATABASE), F.concat(F.lit("invalid database name: "), db))
+            .when(F.octet_length(db) > MAX_DATABASE_BYTES, F.lit("database name is too long"))
+            .when(coll.rlike(r"[$\x00]|^system\."), F.concat(F.lit("invalid collection name: "), coll))
+            .when(F.octet_length(db) + F.octet_length(coll) + 1 > MAX_NAMESPACE_BYTES, F.lit("namespace is too long")))
+
+
+def write_accepted(rows: DataFrame, path: str, batch_id: int, db_col: str = "route_db",
+                   coll_col: str = "route_collection") -> DataFrame:
+    """Write the rows whose destination has a valid name, and return all rows with status and error.
+
+    Writing the same batch again replaces it. Each row is ``written`` or ``failed``, by its names alone.
     """
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return parsed.path if parsed.scheme else path
-    raise ValueError(f"FileDocumentStore needs a mounted folder, not {path!r}")
-
-
-def folder_name(name: str) -> str:
-    """A name from the data as one folder name that can't leave its parent folder."""
-    safe = quote(name, safe=" ").replace(".", "%2E")
-    return safe if len(safe) <= 200 else f"{safe[:100]}~{hashlib.sha256(name.encode()).hexdigest()}"
-
-
-class FileDocumentStore:
-    """A document store on a shared folder (see module notes)."""
-
-    def __init__(self, root: str):
-        self.root = local_folder(root)
-
-    def insert_many(self, database, collection, docs, part):
-        error = name_error(database, collection)
-        if error:
-            return error
-        folder = os.path.join(self.root, folder_name(database), folder_name(collection))
-        os.makedirs(folder, exist_ok=True)
-        final = os.path.join(folder, f"{part}.jsonl")
-        tmp = f"{final}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            for doc in docs:
-                fh.write(json.dumps(doc, ensure_ascii=False, default=str, allow_nan=True) + "\n")
-        os.replace(tmp, final)
-        return None
-
-    def read_all(self) -> list[dict]:
-        docs = []
-        for dirpath, _, files in os.walk(self.root):
-            for name in sorted(files):
-                if name.endswith(".jsonl"):
-                    with open(os.path.join(dirpath, name), encoding="utf-8") as fh:
-                        docs.extend(json.loads(line) for line in fh)
-        return docs
+    from tradeflow.streaming.batches import write_batch_replacing
+    error = name_error(db_col, coll_col)
+    accepted = rows.where(error.isNull()).withColumnsRenamed(dict(zip((db_col, coll_col), ROUTE_COLUMNS)))
+    write_batch_replacing(rebalance_by_route(accepted), batch_id, path)
+    return rows.withColumn("error", error).select(
+        *rows.columns, F.when(F.col("error").isNull(), "written").otherwise("failed").alias("status"), "error")
 
 
 def insert_by_route(df: DataFrame, store_factory, db_col: str = "route_db",
                     coll_col: str = "route_collection", keep=None,
-                    doc_columns=None) -> DataFrame:
+                    doc_columns=None, batch_id: int = 0) -> DataFrame:
     """Offer every row to the store at its route; return rows with status and error.
 
     ``store_factory`` is called once per task to build a client. ``keep`` names
     the input columns returned next to the status (all by default);
-    ``doc_columns`` the columns stored in each document (all by default).
+    ``doc_columns`` the columns stored in each document (all by default). ``batch_id`` is the
+    micro-batch, which becomes a part of each insert's name.
     """
     keep = list(keep or df.columns)
     doc_columns = list(doc_columns or df.columns)
@@ -131,7 +85,7 @@ def insert_by_route(df: DataFrame, store_factory, db_col: str = "route_db",
         for number, batch in enumerate(batches):
             if not batch.num_rows:
                 continue
-            part = f"part-{batch.column('_part')[0].as_py():05d}-{number:05d}"
+            part = f"batch-{batch_id}-part-{batch.column('_part')[0].as_py():05d}-{number:05d}"
             routes: dict[tuple, list[int]] = {}
             for i, route in enumerate(zip(batch.column(db_col).to_pylist(), batch.column(coll_col).to_pylist())):
                 routes.setdefault(route, []).append(i)
