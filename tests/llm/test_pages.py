@@ -1,6 +1,7 @@
 """Operators on web pages and archive records, on small made-up rows."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,3 +66,20 @@ def test_revisits(spark):
         14: ("missing", None, None), 15: ("resolved", 2, "two"), 16: ("unconfirmed", 2, None), 17: ("missing", None, None),
         18: ("missing", None, None)}
     assert got[10].headers == {"X": "1", "etag": "W/a", "Date": "new"}
+
+
+def test_elements_that_close_themselves():
+    texts = lambda html: "".join(text for _, _, text in Page(html).pieces)
+    story = "<article><p>One <b>two</b></p><p>three</p></article>"
+    for drawing in ("<svg/>", "<svg><path d='x'/><title/>not shown</svg>", "<math/>", "<svg viewBox='0'><g><use/></g></svg>"):
+        assert texts(drawing + story) == texts(f"<p>{drawing}</p>{story}") == texts(story)
+    # Elsewhere the slash means nothing, so the article stays inside the element.
+    page = Page("<div/>" + story)
+    assert [page.nodes[i].tag for i in (1, 2)] == ["div", "article"] and page.nodes[2].parent is page.nodes[1]
+
+
+@pytest.mark.parametrize("html", ["<div>" * 100_000 + "x", "<b>" * 50_000 + "<p>x</p>y</i>" * 20_000, "<a>" * 50_000 + "text </p>" * 20_000])
+def test_deeply_nested_pages_take_little_time(html):
+    start = time.process_time()
+    assert Page(html).pieces
+    assert time.process_time() - start < 20

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -60,6 +61,7 @@ class Page(HTMLParser):
         root = _Node("html", (), None)
         self.nodes, self.open, self.at = [root], [0], {root: 0}
         self.hidden = self.block = self.total = 0
+        self.names: Counter[str] = Counter()
         self.pieces: list[tuple[int, int, str]] = []
         self.feed(html)
         self.close()
@@ -73,6 +75,7 @@ class Page(HTMLParser):
     def _end(self, upto: int) -> None:
         for i in self.open[upto:]:
             self.hidden -= self.nodes[i].tag in _HIDDEN
+            self.names[self.nodes[i].tag] -= 1
         del self.open[upto:]
 
     def _leave_head(self) -> None:
@@ -86,7 +89,7 @@ class Page(HTMLParser):
         if tag not in _INLINE:
             self.block += 1
             closes = _CLOSES.get(tag, ())
-            for k in range(len(self.open) - 1, 0, -1):
+            for k in range(len(self.open) - 1, 0, -1) if any(self.names[name] for name in ("p", *closes)) else ():
                 name = self.nodes[self.open[k]].tag
                 if name == "p" or name in closes:
                     self._end(k)
@@ -106,14 +109,19 @@ class Page(HTMLParser):
         if tag not in _VOID:
             self.open.append(len(self.nodes) - 1)
             self.hidden += tag in _HIDDEN
+            self.names[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
+        before = len(self.nodes)
         self.handle_starttag(tag, attrs)
+        # Only drawings and formulas have elements that close themselves; elsewhere the slash means nothing.
+        if (self.names["svg"] or self.names["math"]) and self.open[-1] >= before:
+            self._end(len(self.open) - 1)
 
     def handle_endtag(self, tag):
         if tag not in _INLINE:
             self.block += 1
-        for k in range(len(self.open) - 1, 0, -1):
+        for k in range(len(self.open) - 1, 0, -1) if self.names[tag] else ():
             if self.nodes[self.open[k]].tag == tag:
                 self._end(k)
                 break
@@ -131,7 +139,7 @@ class Page(HTMLParser):
             node.chars += size
             self.total += size
             node.marks += data.count(".") + data.count(",") + data.count("?") + data.count("!")
-            if any(self.nodes[i].tag == "a" for i in self.open):
+            if self.names["a"]:
                 node.links += size
 
     def unknown_decl(self, data):
