@@ -47,3 +47,12 @@ def test_longest_prefix_within_a_budget(spark):
     df = tokens.fit_to_budget(spark.createDataFrame([("the cat sat", 1), (None, 2)], "text string, n int"), "text",
                               tokens.tokenizer_file(FILES[1]), 2)
     assert [(r.fits_chars, r.fits_tokens) for r in df.orderBy("n").collect()][1] == (0, 0)
+
+
+def test_remembered_words_stay_within_their_limit():
+    asked = []
+    known = tokens.Remembered(lambda word: asked.append(word) or len(word), 10)
+    for word in [*"abcdefgh", *"aaabbb", *map(str, range(1000)), "x" * 50]:
+        assert known["often"] == 5 and known[word] == len(word)
+        assert len(known) + len(known.older) <= 10
+    assert asked.count("often") == 1

@@ -182,8 +182,3 @@ def arc_labels(vocabulary: dict[bytes, int], special: dict[str, int]) -> list[by
     for label, token in [*vocabulary.items(), *((text.encode(), token) for text, token in special.items())]:
         labels[token] = label
     return labels
-
-
-def spell(labels: list[bytes], tokens) -> bytes:
-    """Decode: the labels of the arcs along a path, one after another."""
-    return b"".join(map(labels.__getitem__, tokens))

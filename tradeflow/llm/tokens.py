@@ -12,17 +12,17 @@ import os
 import re
 import unicodedata
 from bisect import bisect_right
-from collections import deque
 from functools import lru_cache
 from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.llm.merge_automaton import WORD_END, MergeAutomaton, arc_labels, read_tokenizer_json, spell
+from tradeflow.llm.merge_automaton import WORD_END, MergeAutomaton, arc_labels, read_tokenizer_json
 from tradeflow.llm.text import small_batches
 
 _REMEMBERED_WORDS = 3 << 16
@@ -54,6 +54,27 @@ def _splitter(template: str):
     return lambda text: (full if beyond.search(text) else fast).findall(text)
 
 
+class Remembered(dict):
+    """Values of words, found when first asked for. Never holds more than ``limit``.
+
+    When half of that is full, it becomes the older half; words asked for again come back from there.
+    """
+
+    def __init__(self, find, limit: int = _REMEMBERED_WORDS):
+        super().__init__()
+        self.find, self.half, self.older = find, limit // 2, {}
+
+    def __missing__(self, word: str):
+        value = self.older.get(word)
+        if value is None:
+            value = self.find(word)
+        if len(self) >= self.half:
+            self.older = dict(self)
+            self.clear()
+        self[word] = value
+        return value
+
+
 class Encoder:
     """Token ids and counts of whole texts; remembers frequent words up to a fixed number."""
 
@@ -63,9 +84,8 @@ class Encoder:
         self.word_ends = bool(self._end)
         self.split = _splitter(_WORDS if self.word_ends else _SPACED)
         self._special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self._ids: dict[str, tuple[int, ...]] = {}
-        self._counts: dict[str, int] = {}
-        self._recent: deque[set[str]] = deque(maxlen=256)
+        self._ids = Remembered(self._encode_word)
+        self._counts = Remembered(self._count_word)
 
     def normalize(self, text: str) -> str:
         if not self.word_ends:
@@ -82,21 +102,8 @@ class Encoder:
         parts = self._special.split(text)
         return list(chain.from_iterable([p] if i % 2 else self.split(self.normalize(p)) for i, p in enumerate(parts)))
 
-    def _learn(self, known: dict, words: list[str], find) -> None:
-        """Find what is new; once too much is known, keep only the words of the last texts."""
-        own = set(words)
-        self._recent.append(own)
-        for word in own.difference(known):
-            known[word] = find(word)
-        if len(known) > _REMEMBERED_WORDS:
-            keep = {w: known[w] for w in set().union(*self._recent) if w in known}
-            known.clear()
-            known.update(keep)
-
     def encode(self, text: str | None) -> np.ndarray:
-        words = self.pieces(text)
-        self._learn(self._ids, words, self._encode_word)
-        return np.fromiter(chain.from_iterable(map(self._ids.__getitem__, words)), np.int32)
+        return np.fromiter(chain.from_iterable(map(self._ids.__getitem__, self.pieces(text))), np.int32)
 
     def _encode_word(self, word: str) -> tuple[int, ...]:
         if word in self.special:
@@ -112,9 +119,7 @@ class Encoder:
         return self.automaton.count_at(data, len(data), self.automaton.prefix_table(data), self._end)
 
     def count(self, text: str | None) -> int:
-        words = self.pieces(text)
-        self._learn(self._counts, words, self._count_word)
-        return sum(map(self._counts.__getitem__, words))
+        return sum(map(self._counts.__getitem__, self.pieces(text)))
 
     def counts_inside(self, word: str) -> list[int]:
         """Tokens of each prefix of one piece, from 0 characters to all, if the text ended there."""
@@ -134,7 +139,6 @@ class Encoder:
             # How white space is split depends on what follows it, so a prefix can differ from the whole text.
             raise ValueError("budgets need a tokenizer that drops white space")
         words = self.pieces(text)
-        self._learn(self._counts, words, self._count_word)
         total = list(accumulate(map(self._counts.__getitem__, words), initial=0))
         whole = bisect_right(total, budget) - 1
         body, at = self.normalize(text or ""), 0
@@ -153,10 +157,18 @@ class Decoder:
 
     def __init__(self, content: bytes):
         vocabulary, _, special, _ = read_tokenizer_json(content)
-        self.labels = [label.replace(WORD_END, b" ") if len(label) > 1 else label for label in arc_labels(vocabulary, special)]
+        self.labels = pa.array([label.replace(WORD_END, b" ") if len(label) > 1 else label for label in arc_labels(vocabulary, special)],
+                               pa.large_binary())
 
-    def decode(self, ids) -> str:
-        return spell(self.labels, ids).decode("utf-8", "replace")
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The arcs' labels one after another, for all texts of a batch at once."""
+        ids = ids.fill_null([])
+        spelled = self.labels.take(ids.flatten())
+        _, offsets, data = spelled.buffers()
+        at = np.frombuffer(offsets, np.int64)[:len(spelled) + 1] if len(spelled) else np.zeros(1, np.int64)
+        ends = at[np.append(0, np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False)))].tolist()
+        text = memoryview(data) if data else b""
+        return [str(text[a:b], "utf-8", "replace") for a, b in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -194,8 +206,7 @@ def decode(spark: SparkSession, ids: Column, tokenizer: bytes) -> Column:
     decoder = _shipped(spark, tokenizer, Decoder)
 
     def run(ids: pa.Array) -> pa.Array:
-        own = decoder()
-        return pa.array([own.decode(x.as_py() or ()) for x in ids], pa.string())
+        return pa.array(decoder().decode(ids), pa.string())
 
     run.__annotations__ = {"ids": pa.Array, "return": pa.Array}
     return F.arrow_udf(run, "string")(ids)
