@@ -74,8 +74,7 @@ def test_copies_that_are_only_similar_to_their_original(spark):
     assert {r.component_id for r in got} == {0}
 
 
-def test_pairs_in_a_large_family_of_template_texts(spark, monkeypatch):
-    monkeypatch.setattr("tradeflow.llm.near_duplicates.BLOCK", 20_000)
+def test_pairs_in_a_large_family_of_template_texts(spark):
     rng = random.Random(6)
     base = [f"w{i}" for i in range(400)]
     texts = []

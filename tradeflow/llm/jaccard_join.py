@@ -232,7 +232,7 @@ def _similar(percent: int):
     return run
 
 
-def _sent(rows: DataFrame) -> DataFrame:
+def sent(rows: DataFrame) -> DataFrame:
     """Written rows, to be sent to every task if they are few."""
     return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
 
@@ -263,7 +263,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
               .select(F.col("doc_id").alias("node"), "digest_a").distinct().checkpoint())
     sketches = (docs.mapInArrow(_described(shingle_words, percent, frequent),
                                 "node long, digest_a long, size long, rare array<long>, bits binary, wide binary")
-                .where("size > 0").join(_sent(copied), ["node", "digest_a"], "left_anti").drop("digest_a").checkpoint())
+                .where("size > 0").join(sent(copied), ["node", "digest_a"], "left_anti").drop("digest_a").checkpoint())
     # One shuffle serves both the count and the join.
     entries = sketches.select("node", F.explode("rare").alias("token")).repartition("token")
     shared = entries.join(entries.groupBy("token").agg(F.count("*").alias("crowd")).where("crowd > 1"), "token").checkpoint()
@@ -280,7 +280,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
         members = pairs.join(parts, "a").select(F.col("b").alias("doc_id"), F.col("a").alias("centre"), F.expr("pmod(xxhash64(b), parts)").alias("part"))
         centres = parts.select(F.col("a").alias("doc_id"), F.col("a").alias("centre"), F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"))
         roles = members.union(centres).groupBy("doc_id").agg(F.collect_list(F.struct("centre", "part")).alias("roles")).checkpoint()
-        return (docs.join(_sent(roles), "doc_id").select("doc_id", "text", "roles")
+        return (docs.join(sent(roles), "doc_id").select("doc_id", "text", "roles")
                 .mapInArrow(_sets(shingle_words), "centre long, part long, node long, shingles binary")
                 .repartition("centre", "part").sortWithinPartitions("centre", "part", F.col("node") != F.col("centre"))
                 .mapInArrow(_similar(percent), "a long, b long").checkpoint())

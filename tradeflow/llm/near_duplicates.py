@@ -7,13 +7,10 @@ Similarity is the Jaccard index of the documents' sets of word shingles.
 2. The forest keeps the nodes in several sorted orders, each by other signature
    values. In each order a node's neighbours are those with the longest common
    prefix; near copies meet there. Nodes that share the first values form a
-   bucket. In a small bucket all pairs are neighbours. A crowded one is cut over as many
-   tasks as it needs, and its most central node is paired with all others.
-3. Neighbours are candidates. They are compared on their full shingle sets:
-   first each node's most promising one, which joins large groups along few
-   comparisons, then every candidate pair that is still in different groups.
-4. Crowded buckets that still hold several groups are searched in full, in blocks of
-   bounded size: every two nodes of different groups are compared.
+   bucket. In a small bucket all pairs are neighbours, and candidates.
+3. Candidates are compared on their full shingle sets.
+4. Where a region is crowded, a few neighbours are not enough. Documents of crowded buckets are
+   joined exactly (:mod:`tradeflow.llm.jaccard_join`).
 5. Groups are the connected components of the confirmed links.
 """
 
@@ -28,16 +25,15 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm.text import chunks, distinct_shingles, mix, small_batches
 from tradeflow.llm.components import connected_components
+from tradeflow.llm.jaccard_join import sent, similar_groups
 from tradeflow.session import checkpoint_root
 
 #: The forest: sorted orders, signature values an order sorts by, values that candidates share at least.
 #: A pair of similarity 0.8 shares the first three values of an order with probability 0.51, so all
 #: 20 orders miss it with probability 6e-7.
 ORDERS, DEPTH, SHARED = 20, 6, 3
-#: Neighbours before it that a node is paired with in each order. Buckets with more nodes than that and one are crowded.
+#: Neighbours before it that a node is paired with in each order. A bucket with more nodes than that and one is crowded.
 REACH = 4
-#: Shingles in a block of a crowded bucket, about.
-BLOCK = 2**19
 _FACTORS = np.random.default_rng(7_041_776).integers(1, 2**62, ORDERS * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -77,31 +73,21 @@ def _sketch(k: int):
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pair each node with those shortly before it in the order that share its first signature values."""
-    width = 2 * SHARED
     held = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        tree = batch.column(0).to_numpy(zero_copy_only=False)
-        node = batch.column(2).to_numpy(zero_copy_only=False)
-        size = batch.column(3).to_numpy(zero_copy_only=False)
-        label = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(len(tree), 2 * DEPTH)
+        tree, node = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("tree", "node"))
+        label = np.frombuffer(b"".join(batch.column("label").to_pylist()), np.uint8).reshape(len(tree), 2 * DEPTH)
         if held:
-            tree, label, node, size = (np.concatenate(x) for x in zip(held, (tree, label, node, size)))
+            tree, label, node = (np.concatenate(x) for x in zip(held, (tree, label, node)))
         old = len(held[0]) if held else 0
         for back in range(1, min(REACH, len(tree) - 1) + 1):
             now = np.arange(max(back, old), len(tree))
-            same = (tree[now] == tree[now - back]) & (label[now, :width] == label[now - back, :width]).all(axis=1)
-            # Sets whose sizes differ too much can't be similar; the caller's threshold is checked on full sets.
-            now = now[same]
-            if len(now):
-                common = (label[now].reshape(-1, DEPTH, 2) == label[now - back].reshape(-1, DEPTH, 2)).all(axis=2)
-                depth = np.cumprod(common, axis=1).sum(axis=1)
-                a, b = node[now], node[now - back]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(depth.astype(np.int64))],
-                    ["a", "b", "score"])
-        held = tree[-REACH:], label[-REACH:], node[-REACH:], size[-REACH:]
+            now = now[(tree[now] == tree[now - back]) & (label[now, :2 * SHARED] == label[now - back, :2 * SHARED]).all(axis=1)]
+            a, b = np.sort([node[now], node[now - back]], axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        held = tree[-REACH:], label[-REACH:], node[-REACH:]
 
 
 def _sets(k: int):
@@ -130,70 +116,6 @@ def _confirm(percent: int):
     return run
 
 
-def _links_between_groups(percent: int):
-    """Compare the nodes of block ``i`` with those of block ``j``; one link for each two groups that turn out to be one."""
-    def run(block: pa.Table) -> pa.Table:
-        first, second, own, node, group = (block.column(c).to_numpy() for c in ("i", "j", "block", "node", "component"))
-        sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in block.column("shingles")]
-        size = np.array([len(v) for v in sets])
-        value = np.unique(np.concatenate(sets), return_inverse=True)[1]
-        left = np.arange(len(node))
-        while len(left):
-            # A set with too few shingles that any other set here has is similar to none of them.
-            starts = np.cumsum(size[left]) - size[left]
-            count = np.bincount(value)
-            common = np.add.reduceat((count > 1)[value].astype(np.int64), starts)
-            stay = 100 * common >= percent * size[left]
-            if stay.all():
-                break
-            value, left = value[np.repeat(stay, size[left])], left[stay]
-        links = []
-        if len(left):
-            node, group, own, size = node[left].copy(), group[left].copy(), own[left], size[left]
-            ends = starts + size
-            open_ = own == second[0]
-            # Sets of widely shared shingles come first: they are likely to join many groups at once.
-            order = np.argsort(-np.add.reduceat(count[value], starts) / size, kind="stable")
-            marked = np.zeros(len(count), np.int64)
-            for at in order[own[order] == first[0]]:
-                if first[0] == second[0]:
-                    open_[at] = False
-                other = open_ & (group != group[at])
-                if not other.any():
-                    continue
-                marked[value[starts[at]:ends[at]]] = 1
-                shared = np.add.reduceat(marked[value], starts)
-                marked[value[starts[at]:ends[at]]] = 0
-                found = np.flatnonzero(other & (100 * shared >= percent * (size + size[at] - shared)))
-                joined, where = np.unique(group[found], return_index=True)
-                links += [(node[at], node[k]) for k in found[where]]
-                group[np.isin(group, joined)] = group[at]
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.table({"a": a, "b": b})
-    return run
-
-
-def _crowded_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Deal the crowded buckets that hold several groups into pairs of blocks: ``i, j, block, node, component``.
-
-    Any two nodes of different groups meet in some pair. The largest group of a bucket has blocks
-    of its own, which are never paired with each other.
-    """
-    bucket = ["tree", "key"]
-    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    parts = placed.groupBy(*bucket, "component").agg(F.sum("size").alias("total"))
-    blocks = (parts.groupBy(*bucket).agg(F.max(F.struct("total", "component")).alias("main"), F.sum("total").alias("total"),
-                                         F.count("*").alias("groups"))
-              .where("groups > 1")
-              .select(*bucket, F.col("main.component").alias("main"),
-                      F.ceil((F.col("total") - F.col("main.total")) / BLOCK).alias("others"),
-                      F.ceil(F.col("main.total") / BLOCK).alias("mains")))
-    spread = placed.join(blocks, bucket).withColumn("in_main", F.expr("component = main")).withColumn(
-        "block", F.expr("if(in_main, others + pmod(xxhash64(node), mains), pmod(xxhash64(node), others))"))
-    return (spread.withColumn("met", F.explode(F.expr("sequence(0L, if(in_main, others, others + mains) - 1)")))
-            .select(*bucket, F.least("block", "met").alias("i"), F.greatest("block", "met").alias("j"), "block", "node", "component"))
-
-
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard index of at least ``percent`` / 100.
 
@@ -213,57 +135,29 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                                                        "signature binary").checkpoint()
     filled = sketches.where("n_shingles > 0")
     digest = ["digest_a", "digest_b"]
-    nodes = filled.groupBy(*digest).agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("n_shingles"),
-                                        F.min("signature").alias("signature"), F.count("*").alias("copies")).checkpoint()
+    nodes = filled.groupBy(*digest).agg(F.min("doc_id").alias("node"), F.min("signature").alias("signature"),
+                                        F.count("*").alias("copies")).checkpoint()
     label = F.expr(f"transform(sequence(0, {ORDERS - 1}), i -> substring(signature, i * {2 * DEPTH} + 1, {2 * DEPTH}))")
-    forest = (nodes.select(F.posexplode(label).alias("tree", "label"), "node", F.col("n_shingles").cast("int").alias("size"))
-              .withColumn("key", F.substring("label", 1, 2 * SHARED)))
+    forest = nodes.select(F.posexplode(label).alias("tree", "label"), "node").withColumn("key", F.substring("label", 1, 2 * SHARED))
     bucket = ["tree", "key"]
-    crowded = forest.groupBy(*bucket).agg(F.count("*").alias("crowd")).where(F.col("crowd") > REACH + 1).checkpoint()
-    members = forest.join(crowded, bucket).select(*bucket, "node", "size", "crowd").checkpoint()
+    crowded = forest.groupBy(*bucket).agg(F.count("*").alias("crowd")).where(F.col("crowd") > REACH + 1).select(*bucket).checkpoint()
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    # Only crowded buckets are cut at the bounds of partitions.
-    cut = [F.when(F.col("crowd").isNotNull(), F.col(c)) for c in ("label", "node")]
-    pairs = (forest.join(crowded, bucket, "left").select("tree", "label", "node", "size", "key", "crowd")
-             .repartitionByRange(parts, "tree", "key", *cut).sortWithinPartitions("tree", "label", "node")
-             .mapInArrow(_neighbours, "a long, b long, score long"))
-    # The node that shares crowded buckets with most others is the most central one.
-    central = (members.join(members.groupBy("node").agg(F.sum("crowd").alias("met")), "node")
-               .groupBy(*bucket).agg(F.max(F.struct("met", "node")).alias("best")).select(*bucket, F.col("best.node").alias("centre")))
-    pairs = (pairs.union(members.join(central, bucket)
-                         .select(F.least("node", "centre"), F.greatest("node", "centre"), F.lit(0).cast("long")))
-             .where("a <> b").groupBy("a", "b").agg(F.sum("score").alias("score")).checkpoint())
+    pairs = (forest.join(sent(crowded), bucket, "left_anti").repartitionByRange(parts, *bucket)
+             .sortWithinPartitions("tree", "label", "node").select("tree", "label", "node")
+             .mapInArrow(_neighbours, "a long, b long").where("a <> b").distinct().checkpoint())
 
-    # Each member of a crowded bucket is in a pair, with its centre at least.
     # A node may stand for several rows with its id only if their texts differ; any of them may represent it then.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = (docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text")
-            .mapInArrow(_sets(shingle_words), "node long, shingles binary").checkpoint())
-
-    def confirmed(some: DataFrame) -> DataFrame:
-        left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
-        right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
-        return (some.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b")
-                .mapInArrow(_confirm(percent), "a long, b long"))
-
-    either = pairs.select(F.explode(F.array(F.struct("a", "b", "score"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "score")))
-                          .alias("p")).select("p.*")
-    best = (either.groupBy("a").agg(F.max(F.struct("score", F.col("b").alias("near"))).alias("best"))
-            .select(F.least("a", "best.near").alias("a"), F.greatest("a", "best.near").alias("b")).distinct())
-    links = confirmed(best).checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    sets = docs.join(sent(wanted), "doc_id", "left_semi").mapInArrow(_sets(shingle_words), "node long, shingles binary").checkpoint()
+    first, second = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
+    links = (pairs.join(first, "a").join(second, "b").select("a", "b", "set_a", "set_b")
+             .mapInArrow(_confirm(percent), "a long, b long").checkpoint())
+
+    close = forest.join(sent(crowded), bucket, "left_semi").select(F.col("node").alias("doc_id")).distinct().checkpoint()
+    if not close.isEmpty():
+        found = similar_groups(docs.join(sent(close), "doc_id", "left_semi"), shingle_words, percent)
+        links = links.union(found.where("doc_id <> component_id").select("component_id", "doc_id"))
     groups = connected_components(links)
-    open_pairs = (pairs.join(best.withColumn("done", F.lit(True)), ["a", "b"], "left").where("done is null")
-                  .join(groups.select(F.col("node").alias("a"), F.col("component").alias("group_a")), "a", "left")
-                  .join(groups.select(F.col("node").alias("b"), F.col("component").alias("group_b")), "b", "left")
-                  .where("coalesce(group_a, a) <> coalesce(group_b, b)"))
-    more = confirmed(open_pairs).checkpoint()
-    # The groups found so far go on as one link for each member.
-    groups = connected_components(more.union(groups.where("node <> component").select("component", "node")))
-    blocks = _crowded_blocks(members, groups).checkpoint()
-    if not blocks.isEmpty():
-        last = (blocks.join(sets, "node").groupBy(*bucket, "i", "j")
-                .applyInArrow(_links_between_groups(percent), "a long, b long").checkpoint())
-        groups = connected_components(last.union(groups.where("node <> component").select("component", "node")))
 
     linked = (nodes.join(groups, "node", "left").where("copies > 1 or component < node")
               .select(*digest, F.coalesce("component", "node").alias("component")))
