@@ -11,7 +11,7 @@ from tradeflow.operators.graph import bipartite_components
 from tradeflow.operators.route import assign_disposition
 from tradeflow.operators.sampling import stratified_sample
 from tradeflow.operators.sessions import sessionize
-from tradeflow.operators.stats import median_mad
+from tradeflow.operators.stats import estimated_quantiles, median_mad
 from tradeflow.operators.validate import flag_illegal
 from tradeflow.operators.versions import latest_version
 from tradeflow.plans.common import BUS_META, disposed, trades
@@ -25,8 +25,6 @@ POS = ("partition_id", "sequence_number")
 # Sketch size for distinct-count estimates: 2^16 registers keep the relative
 # standard error near 0.4%, and small counts stay exact in list mode.
 HLL_LG_K = 16
-# Rank accuracy for percentile estimates (relative rank error 1/accuracy).
-QUANTILE_ACCURACY = 10_000
 
 
 def current_trades(spark: SparkSession, root: str) -> DataFrame:
@@ -128,11 +126,7 @@ def approx_distinct_traders_per_symbol(spark: SparkSession, root: str) -> DataFr
 
 def approx_price_quantiles_per_symbol(spark: SparkSession, root: str) -> DataFrame:
     """Estimated median and 99th-percentile price per symbol over current routed trades."""
-    rows = _routed_priced(spark, root)
-    q = rows.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("price_d", [0.5, 0.99], QUANTILE_ACCURACY).alias("_q"))
-    return q.select("symbol", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p99"))
+    return estimated_quantiles(_routed_priced(spark, root), "symbol", "price_d", {"p50": 50, "p99": 99})
 
 
 def heavy_hitter_symbols(spark: SparkSession, root: str, support: float = 0.01) -> DataFrame:

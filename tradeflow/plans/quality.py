@@ -62,20 +62,23 @@ def unknown_json_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Identical payloads sent at two or more bus positions."""
-    bus = read_bus(spark, root).where(~is_blank_body("body"))
-    groups = bus.groupBy("body").agg(
-        F.min(F.struct("enqueued_time", "partition_id", "sequence_number")).alias("_first"),
-        F.count_distinct("partition_id", "sequence_number").alias("positions"),
-        F.count(F.lit(1)).alias("landed_rows"),
-        F.min("enqueued_time").alias("first_enqueued"),
-        F.max("enqueued_time").alias("last_enqueued")).where(F.col("positions") >= 2)
-    parsed = _parse(groups, keep=("_first", "positions", "landed_rows", "first_enqueued",
-                                  "last_enqueued"))
-    return parsed.select(F.col("_first.partition_id").alias("first_partition_id"),
-                         F.col("_first.sequence_number").alias("first_sequence_number"),
-                         "tradeId", "positions", "landed_rows", "first_enqueued",
-                         "last_enqueued")
+    """Identical payloads sent at two or more bus positions.
+
+    Bodies are parsed where they are read and compared by digest, so none is shuffled. A position that
+    landed several times is counted once by the first of two groupings, which also splits a payload sent very often.
+    """
+    bus = read_bus(spark, root).where(~is_blank_body("body")).withColumn("_digest", F.unhex(F.sha2("body", 256)))
+    parsed = _parse(bus, keep=("_digest", *BUS_META))
+    positions = parsed.groupBy("_digest", *POS).agg(
+        F.count(F.lit(1)).alias("_rows"), F.any_value("tradeId").alias("tradeId"),
+        F.min("enqueued_time").alias("_from"), F.max("enqueued_time").alias("_to"))
+    groups = positions.groupBy("_digest").agg(
+        F.min(F.struct("_from", *POS)).alias("_first"), F.any_value("tradeId").alias("tradeId"),
+        F.count(F.when(F.col("partition_id").isNotNull() & F.col("sequence_number").isNotNull(), 1)).alias("positions"),
+        F.sum("_rows").alias("landed_rows"), F.min("_from").alias("first_enqueued"), F.max("_to").alias("last_enqueued"))
+    return groups.where(F.col("positions") >= 2).select(
+        F.col("_first.partition_id").alias("first_partition_id"), F.col("_first.sequence_number").alias("first_sequence_number"),
+        "tradeId", "positions", "landed_rows", "first_enqueued", "last_enqueued")
 
 
 def landed_duplicates(spark: SparkSession, root: str) -> DataFrame:
