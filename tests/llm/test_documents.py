@@ -3,13 +3,15 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from tradeflow.llm.decontamination import find_benchmark_items
+from tradeflow.llm.decontamination import _walk_hashes, find_benchmark_items
 from tradeflow.llm.language import fit_language_model, predict_language
 from tradeflow.llm.line_dedup import drop_repeated_lines
 from tradeflow.llm.near_duplicates import near_duplicate_groups
 from tradeflow.llm.search import build_index, search
+from tradeflow.llm.text import mix
 
 DOCS = "doc_id long, text string, node long, score string"
 
@@ -154,6 +156,28 @@ def test_benchmark_items_in_documents(spark):
     assert find_benchmark_items(spark.createDataFrame(docs, DOCS), bench.where("false")).count() == 0
 
 
+def test_walk_hashes_tell_edited_from_unrelated_texts():
+    rng = np.random.default_rng(11)
+    share = 1 / np.arange(1, 50_001)
+    share /= share.sum()
+    items, edited, unrelated = [], [], []
+    for n in rng.integers(6, 80, 3000):
+        # Word numbers as frequent as in a language: the commonest makes up a twelfth of a text.
+        text, other = rng.choice(50_000, (2, n + 20), p=share).astype(np.uint64)
+        copy = text.tolist()
+        for _ in range(n // 5):
+            at = int(rng.integers(n - n // 5))
+            kind = rng.integers(3)
+            copy[at:at + (kind != 1)] = [] if kind == 0 else [int(rng.integers(1 << 40))]
+        items.append(mix(text[:n]))
+        edited.append(mix(np.array(copy[:n], np.uint64)))
+        unrelated.append(mix(other[:n]))
+    size = np.array([len(i) for i in items])
+    hashed = _walk_hashes(items, size)
+    assert (hashed == _walk_hashes(edited, size)).any(axis=1).mean() >= 0.98
+    assert (hashed == _walk_hashes(unrelated, size)).any(axis=1).mean() < 0.05
+
+
 def test_search_equals_brute_force(spark):
     import math
     from collections import Counter
