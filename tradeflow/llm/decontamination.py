@@ -25,7 +25,7 @@ from tradeflow.llm.text import Words, chunks, mix, small_batches
 RUN = 3
 #: Repetitions of the hashing, places sampled in each, and steps between them. Measured on texts with one word
 #: in five edited, at least one repetition agrees for 99.9 % of them, and for 0.8 % of unrelated texts.
-REPEATS, PLACES, APART = 24, 2, 3
+REPEATS, PLACES, APART = 24, 2, 4
 #: Items sent to the workers at once; larger benchmarks take several passes.
 BLOCK_ITEMS = 20_000
 
