@@ -12,6 +12,7 @@ import os
 import re
 import unicodedata
 from bisect import bisect_right
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, chain
 
@@ -189,14 +190,20 @@ def _list_array(values: list[np.ndarray]) -> pa.Array:
 
 
 def encode(spark: SparkSession, text: Column, tokenizer: bytes) -> Column:
-    """Token ids of each whole text as ``array<int>``; null and empty texts give an empty array."""
-    encoder = _shipped(spark, tokenizer)
+    """Token ids of each whole text as ``array<int>``; null and empty texts give an empty array.
 
-    def run(texts: pa.Array) -> pa.Array:
-        own = encoder()
-        return _list_array([own.encode(t.as_py()) for t in texts])
+    Each task makes its own encoder and lets go of it at its end, so later jobs find the workers' memory free.
+    """
+    small_batches(spark)
+    held = spark.sparkContext.broadcast(tokenizer)
 
-    run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = None
+        for texts in batches:
+            own = own or Encoder(held.value)
+            yield _list_array([own.encode(t.as_py()) for t in texts])
+
+    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     # Not deterministic in name only: the optimiser may then not repeat it for each use of the ids.
     return F.arrow_udf(run, "array<int>").asNondeterministic()(text)
 
