@@ -101,6 +101,16 @@ def test_commit_times(spark, block):
     assert len(got) == len(want) and {(r.consumer_group, r.partition_id, r.sequence_number): r.committed_at for r in got} == want
 
 
+def test_commit_times_beyond_a_wide_gap(spark):
+    far = 10**15
+    commits = [("a", 0, 0, 3, START + dt.timedelta(hours=2)), ("a", 0, 1, far + 3, START + dt.timedelta(hours=1)), ("b", 0, 0, 1, START)]
+    df = spark.createDataFrame(commits, "consumer_group string, partition_id int, batch_id long, end_sequence_number long, committed_at timestamp")
+    events = [(0, s) for s in (0, 3, 4, far, far + 4)]
+    got = commit_times(spark.createDataFrame(events, "partition_id int, sequence_number long"), df).collect()
+    want = {("a", s): commits[1][4] if s <= far + 3 else None for _, s in events} | {("b", s): START if s <= 1 else None for _, s in events}
+    assert len(got) == 10 and {(r.consumer_group, r.sequence_number): r.committed_at for r in got} == want
+
+
 def test_commit_delay_by_hour(spark, odd_dir, bus_rows):
     commits = spark.read.parquet(f"{odd_dir}/consumer_commits.parquet").collect()
     hours = defaultdict(list)
