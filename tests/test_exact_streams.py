@@ -7,6 +7,7 @@ import os
 import random
 from collections import defaultdict
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -105,6 +106,23 @@ def test_windows_follow_earlier_deliveries(spark, scratch, seed):
         _same(_totals(spark, scratch), _windows(rows[:end]))
 
 
+def test_trades_remembered_in_one_group():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def arrive(*rows):
+        frame = pd.DataFrame(rows, columns=["trade", "at", "partition_id", "sequence_number", "share"])
+        return sorted((r.share, r.sign) for changes in W._replace_shares((0,), iter([frame]), state) for r in changes.itertuples())
+
+    state = State()
+    assert arrive(("tA", 5, 0, 5, "a5"), ("tB", 5, 0, 6, "b5"), ("tA", 4, 0, 7, "a4"), ("p0:8", 9, 0, 8, "p")) == [("a4", 1), ("b5", 1), ("p", 1)]
+    assert arrive(("tA", 4, 0, 9, "later"), ("tB", 3, 0, 1, None), ("tC", 1, 0, 2, None)) == [("b5", -1)]
+    assert arrive(("tB", 2, 0, 3, "b2"), ("tC", 0, 0, 4, "c0"), ("tA", 1, 0, 0, "a4")) == [("b2", 1), ("c0", 1)]
+
+
 def test_review_deadlines(spark, scratch):
     rows = _events()
     rng = random.Random(9)

@@ -15,6 +15,8 @@ share out again leaves no rounding error, whatever the order.
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -43,38 +45,47 @@ def _share() -> Column:
     return F.when(time.isNotNull() & (alert | priced), F.to_json(share, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}))
 
 
-def _replace_share(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit what changes when these deliveries of one trade arrive; rows without a trade id all count."""
-    rows = [row for frame in frames for row in zip(frame["at"].tolist(), frame["partition_id"].tolist(),
-                                                   frame["sequence_number"].tolist(), frame["share"].tolist())]
-    if key[0].startswith("p"):
-        changes = [(row[3], 1) for row in rows]
-    else:
-        first = min(rows, key=lambda row: row[:3])
-        old = tuple(state.get) if state.exists else None
-        if old and old[:3] <= first[:3]:
-            return
-        state.update(first)
-        changes = [(first[3], 1), *([(old[3], -1)] if old else [])]
-        if old and old[3] == first[3]:
-            return
+def _replace_shares(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit what changes when these deliveries of a group of trades arrive; rows without a trade id all count."""
+    counted = json.loads(zlib.decompress(state.get[0])) if state.exists else {}
+    changes, before = [], {}
+    for frame in frames:
+        for trade, *row in zip(*(frame[c].tolist() for c in ("trade", "at", "partition_id", "sequence_number", "share"))):
+            if trade.startswith("p"):
+                changes.append((row[3], 1))
+                continue
+            old = counted.get(trade)
+            if old is None or row[:3] < old[:3]:
+                before.setdefault(trade, old)
+                counted[trade] = row
+    if before:
+        state.update((zlib.compress(json.dumps(counted).encode(), 1),))
+    for trade, old in before.items():
+        share = counted[trade][3]
+        if old is None:
+            changes.append((share, 1))
+        elif old[3] != share:
+            changes += [(share, 1), (old[3], -1)]
     changes = [c for c in changes if c[0] is not None]
     if changes:
         yield pd.DataFrame(changes, columns=["share", "sign"])
 
 
-def window_changes(rows: DataFrame) -> DataFrame:
+def window_changes(rows: DataFrame, groups: int = 2**14) -> DataFrame:
     """Signed changes of the windows, from a stream of flagged and routed bus events.
 
     ``trader_alerts`` counts alerts in ten-minute windows that start every five minutes;
     ``symbol_vwap`` sums routed trades by minute. Both go by trade time.
+
+    Trades are remembered in ``groups`` by a hash of their id, as one call of Python for each trade costs far more than
+    the work itself. A micro-batch rewrites the groups that it touches, so a stream of many small ones over a
+    long history wants more groups. The number must stay the same over restarts.
     """
     trade = F.coalesce(F.concat(F.lit("t"), F.col("tradeId")), F.concat_ws(":", F.lit("p"), "partition_id", "sequence_number"))
     kept = (rows.select(trade.alias("trade"), F.unix_micros("enqueued_time").alias("at"), "partition_id", "sequence_number",
                         _share().alias("share"))
-            .groupBy("trade").applyInPandasWithState(_replace_share, "share string, sign int",
-                                                     "at bigint, partition_id int, sequence_number bigint, share string",
-                                                     "append", "NoTimeout"))
+            .withColumn("group", F.pmod(F.xxhash64("trade"), F.lit(groups))).groupBy("group")
+            .applyInPandasWithState(_replace_shares, "share string, sign int", "counted binary", "append", "NoTimeout"))
     infinite = F.col("price") == float("inf")
     # The price is a whole number of this power of two; rounding of the logarithm is allowed for.
     unit = F.when(infinite, F.lit(2000)).otherwise(F.floor(F.log2("price") / 16) * 16 - 24).cast("int")
