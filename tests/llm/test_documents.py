@@ -4,13 +4,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tradeflow.llm.decontamination import _walk_hashes, find_benchmark_items
 from tradeflow.llm.language import fit_language_model, predict_language
 from tradeflow.llm.line_dedup import drop_repeated_lines
 from tradeflow.llm.near_duplicates import near_duplicate_groups
-from tradeflow.llm.search import build_index, search
+from tradeflow.llm.search import _build, build_index, search
 from tradeflow.llm.text import mix
 
 DOCS = "doc_id long, text string, node long, score string"
@@ -198,6 +199,15 @@ def test_search_equals_brute_force(spark):
     assert search(build_index(df.where("false")), df.selectExpr("doc_id as query_id", "text")).count() == 0
 
 
+def test_index_keeps_texts_of_one_language_together():
+    # Made-up texts from two vocabularies, each of which repeats one word of its own.
+    words = [[f"{side}{k}" for k in range(12)] for side in "ab"]
+    texts = [" ".join(words[i % 2] + [words[i % 2][i // 2 % 12]] * 3) for i in range(96)]
+    shard, = _build(iter([pa.record_batch({"doc_id": pa.array(range(96)), "text": pa.array(texts)})]))
+    side = np.frombuffer(shard.column(0)[0].as_buffer(), np.int64) % 2
+    assert (np.diff(side) != 0).sum() == 1
+
+
 @pytest.mark.parametrize("operator", [near_duplicate_groups, drop_repeated_lines])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], DOCS)).count() == 0

@@ -5,9 +5,10 @@ and frequencies. Scores use the number of documents, their average length and th
 frequencies of the whole corpus, so the shards' results merge exactly.
 
 Queries are answered in blocks. Each task visits its shards one after another and keeps the best k
-results of every query. Within a shard, documents lie in runs of similar ones. For each run and
-query, the terms' largest contributions in the run bound the score there, as in block-max WAND. Runs
-whose bound is below the query's k-th best score so far are skipped; the others are scored in full.
+results of every query. Within a shard, documents lie in runs of similar ones, and so do the queries
+of a block in groups. For each run and query, the terms' largest contributions in the run bound the
+score there, as in block-max WAND. Runs whose bound is below the query's k-th best score so far are
+skipped; the others are scored in full, by the terms that both the run and the group have.
 """
 
 from __future__ import annotations
@@ -24,12 +25,14 @@ from tradeflow.session import checkpoint_root
 
 K1, B = 1.2, 0.75
 SHARD_DOCUMENTS, SHARD_POSTINGS = 4096, 2_000_000
-RUN_DOCUMENTS = 256
+RUN_DOCUMENTS = 512
+#: Texts are compared by so many common terms and put into so many kinds, to lie next to similar ones.
+LIKENESS_TERMS, KINDS = 256, 16
 #: Terms in more than one of so many documents are scored as a matrix, the rarer ones by posting.
 COMMON = 32
-QUERY_BLOCK = 1024
-#: Queries of a block whose rare terms are scored at once.
-QUERY_GROUP = 256
+QUERY_BLOCK, BLOCK_TERMS = 4096, 4_000_000
+#: Queries of a block that are scored at once, and about how many of their rare terms' postings.
+QUERY_GROUP, GROUP_POSTINGS = 256, 4_000_000
 _INDEX = ("ids binary, lengths binary, terms binary, starts binary, documents binary, frequencies binary, "
           "n_documents long, n_words long")
 
@@ -43,19 +46,41 @@ def _terms(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.nda
             yield ids[first + i], b - a, *np.unique(w.hash[a:b], return_counts=True)
 
 
+def _alike(starts: np.ndarray, number: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """An order of texts in which those with the same common terms lie together, shorter ones first.
+
+    ``number`` has the texts of each term, one term after another from ``starts`` on.
+    """
+    found = np.zeros((len(lengths), min(LIKENESS_TERMS, len(starts) - 1)))
+    for column, t in enumerate(np.argsort(-np.diff(starts), kind="stable")[:LIKENESS_TERMS]):
+        found[number[starts[t]:starts[t + 1]], column] = 1
+    found /= np.maximum(np.sqrt(found.sum(axis=1, keepdims=True)), 1)
+    # The first text of each kind is the one least like those before; then each kind moves to its middle.
+    middle = found[:1]
+    while len(middle) < min(KINDS, len(found)):
+        middle = np.vstack([middle, found[(found @ middle.T).max(axis=1).argmin()]])
+    for _ in range(4):
+        kind = (found @ middle.T).argmax(axis=1)
+        middle = (kind == np.arange(len(middle))[:, None]) @ found
+        middle /= np.maximum(np.sqrt((middle ** 2).sum(axis=1, keepdims=True)), 1e-9)
+    return np.lexsort((lengths, (found @ middle.T).argmax(axis=1)))
+
+
 def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, postings = [], 0
 
     def shard() -> pa.RecordBatch:
-        # Texts that share their most repeated word lie together: mostly those of one language.
-        held.sort(key=lambda d: (int(d[2][d[3].argmax()]) if len(d[2]) else 0, d[0]))
         term = np.concatenate([d[2] for d in held])
-        number = np.repeat(np.arange(len(held), dtype=np.int32), [len(d[2]) for d in held])
+        number = np.repeat(np.arange(len(held)), [len(d[2]) for d in held])
         count = np.concatenate([d[3] for d in held]).astype(np.int32)
         order = np.argsort(term, kind="stable")
         terms, starts = np.unique(term[order], return_index=True)
+        starts = np.append(starts, len(term))
         lengths = np.array([d[1] for d in held], np.int64)
-        parts = (np.array([d[0] for d in held], np.int64), lengths, terms, np.append(starts, len(term)), number[order], count[order])
+        alike = _alike(starts, number[order], lengths)
+        place = np.empty(len(held), np.int32)
+        place[alike] = np.arange(len(held))
+        parts = (np.array([d[0] for d in held], np.int64)[alike], lengths[alike], terms, starts, place[number[order]], count[order])
         return pa.RecordBatch.from_arrays(
             [*(pa.array([p.tobytes()], pa.binary()) for p in parts), pa.array([len(held)]), pa.array([int(lengths.sum())])],
             [c.split()[0] for c in _INDEX.split(", ")])
@@ -116,88 +141,96 @@ class _Best:
         self.least[self.query[last]] = self.score[last]
 
 
+def _block(ids: tuple, terms: tuple, weights: tuple) -> tuple[np.ndarray, ...]:
+    """Queries in an order that keeps similar ones together: ids, bounds, terms, each query's places in the terms, weights."""
+    size = np.array([len(t) for t in terms])
+    term, first, place = np.unique(np.concatenate(terms).view(np.uint64), return_index=True, return_inverse=True)
+    by_term = np.argsort(place, kind="stable")
+    starts = np.append(0, np.cumsum(np.bincount(place)))
+    order = _alike(starts, np.repeat(np.arange(len(ids)), size)[by_term], size)
+    begin = np.cumsum(size) - size
+    places = place[np.repeat(begin[order], size[order]) + _count_up(size[order])]
+    return np.array(ids, np.int64)[order], np.append(0, np.cumsum(size[order])), term, places, np.concatenate(weights)[first]
+
+
 def _search(held, k: int, average: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, query, term, weight = held.value
-        best = _Best(len(ids), k)
+        ids, *queries = held.value
+        best = [_Best(min(QUERY_GROUP, len(ids) - first), k) for first in range(0, len(ids), QUERY_GROUP)]
         for batch in batches:
             for row in range(batch.num_rows):
                 kinds = (np.int64, np.int64, np.uint64, np.int64, np.int32, np.int32)
                 docs, lengths, terms, starts, number, count = (
                     np.frombuffer(batch.column(i)[row].as_buffer(), kind) for i, kind in enumerate(kinds))
-                _search_shard(best, (query, term, weight), docs, lengths / average, terms, starts, number, count)
-        if len(best.query):
-            yield pa.RecordBatch.from_arrays([pa.array(ids[best.query]), pa.array(best.doc), pa.array(best.score)],
+                _search_shard(best, queries, docs, lengths / average, terms, starts, number, count)
+        for i, found in enumerate(best):
+            yield pa.RecordBatch.from_arrays([pa.array(ids[i * QUERY_GROUP + found.query]), pa.array(found.doc), pa.array(found.score)],
                                              ["query_id", "doc_id", "score"])
     return run
 
 
-def _search_shard(best: _Best, queries, docs, length, terms, starts, number, count) -> None:
-    query, term, weight = queries
-    place = np.minimum(np.searchsorted(terms, term), len(terms) - 1) if len(terms) else np.zeros(len(term), np.int64)
+def _search_shard(best: list[_Best], queries, docs, length, terms, starts, number, count) -> None:
+    edge, term, of_query, weight = queries
+    place = np.minimum(np.searchsorted(terms, term), max(len(terms) - 1, 0))
     here = terms[place] == term if len(terms) else np.zeros(len(term), bool)
-    query, place, weight = query[here], place[here], weight[here]
-    if not len(query):
+    if not here.any():
         return
-    n_queries, n_docs = len(best.least), len(docs)
-    impact = lambda at: count[at] * (K1 + 1) / (count[at] + K1 * (1 - B + B * length[number[at]]))
-    size = starts[place + 1] - starts[place]
-    common = size * COMMON > n_docs
-    # Common terms: a weight for each query and a contribution for each document.
-    used, column = np.unique(place[common], return_inverse=True)
-    weights = np.zeros((n_queries, len(used)))
-    weights[query[common], column] = weight[common]
-    matrix = np.zeros((len(used), n_docs))
-    for i, t in enumerate(used):
-        at = slice(starts[t], starts[t + 1])
-        matrix[i, number[at]] = impact(at)
+    n_docs = len(docs)
+    impact = count * (K1 + 1) / (count + (K1 * (1 - B + B * length))[number])
+    size = np.where(here, starts[place + 1] - starts[place], 0)
+    # Common terms: a row each with their contributions to all documents.
+    common = np.flatnonzero(size * COMMON > n_docs)
+    matrix = np.zeros((len(common), n_docs))
+    own = size[common]
+    at = np.repeat(starts[place[common]], own) + _count_up(own)
+    matrix[np.repeat(np.arange(len(common)), own), number[at]] = impact[at] * np.repeat(weight[common], own)
     edges = np.arange(0, n_docs, RUN_DOCUMENTS)
     largest = np.maximum.reduceat(matrix, edges, axis=1)
-    rare = ~common
-    query, place, weight, size = query[rare], place[rare], weight[rare], size[rare]
-    for first in range(0, n_queries, QUERY_GROUP):
-        group = slice(first, min(first + QUERY_GROUP, n_queries))
-        own = slice(*np.searchsorted(query, (group.start, group.stop)))
-        _search_runs(best, group.start, weights[group], matrix, largest, edges, docs,
-                     _rare_scores(query[own] - group.start, place[own], weight[own], size[own], starts, number, impact))
-
-
-def _rare_scores(query, place, weight, size, starts, number, impact) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query, document and summed score of the rare terms' postings, by document."""
-    at = np.repeat(starts[place], size) + _count_up(size)
-    key, inverse = np.unique(number[at] * np.int64(QUERY_GROUP) + np.repeat(query, size), return_inverse=True)
-    score = np.bincount(inverse, np.repeat(weight, size) * impact(at), len(key))
-    return key % QUERY_GROUP, key // QUERY_GROUP, score
-
-
-def _search_runs(best: _Best, start: int, weights, matrix, largest, edges, docs, rare) -> None:
-    """Score a group of queries, the first of which has the number ``start``, run by run of documents."""
-    rare_query, rare_doc, rare_score = rare
-    n_queries, n_docs = len(weights), len(docs)
-    most = np.zeros((n_queries, len(edges)))
-    np.maximum.at(most, (rare_query, rare_doc // RUN_DOCUMENTS), rare_score)
-    bound = weights @ largest + most
-    cut = np.searchsorted(rare_doc, np.append(edges, n_docs))
+    column = np.full(len(term), -1)
+    column[common] = np.arange(len(common))
+    for i, group in enumerate(best):
+        n_queries = len(group.least)
+        bounds = edge[i * QUERY_GROUP:i * QUERY_GROUP + n_queries + 1]
+        wanted, query = of_query[bounds[0]:bounds[-1]], np.repeat(np.arange(n_queries), np.diff(bounds))
+        is_common = column[wanted] >= 0
+        has = np.zeros((n_queries, len(common)))
+        has[query[is_common], column[wanted[is_common]]] = 1
+        rare = ~is_common & here[wanted]
+        _search_runs(group, has, matrix, largest, edges, docs,
+                     _rare_scores(query[rare], wanted[rare], n_queries, n_docs, size, starts[place], weight, number, impact))
+
+
+def _rare_scores(query, term, n_queries, n_docs, size, starts, weight, number, impact) -> np.ndarray:
+    """What the rare terms add to each query's score of each document."""
+    score = np.zeros(n_queries * n_docs)
+    parts = size[term].sum() // GROUP_POSTINGS + 1
+    for query, term in zip(np.array_split(query, parts), np.array_split(term, parts)):
+        n = size[term]
+        at = np.repeat(starts[term], n) + _count_up(n)
+        score += np.bincount(np.repeat(query * n_docs, n) + number[at], np.repeat(weight[term], n) * impact[at], len(score))
+    return score.reshape(n_queries, n_docs)
+
+
+def _search_runs(best: _Best, has, matrix, largest, edges, docs, rare) -> None:
+    """Score a group of queries, run by run of documents."""
+    bound = has @ largest + np.maximum.reduceat(rare, edges, axis=1)
+    asked = has.any(axis=0)
     # The runs with the highest bounds come first, so that the others are more often skipped.
     for r in np.argsort(-bound.sum(axis=0)):
-        least = best.least[start:start + n_queries]
-        open_queries = np.flatnonzero((bound[:, r] > 0) & (bound[:, r] * (1 + 1e-9) + 1e-9 >= least))
+        open_queries = np.flatnonzero((bound[:, r] > 0) & (bound[:, r] * (1 + 1e-9) + 1e-9 >= best.least))
         if not len(open_queries):
             continue
-        first, last = edges[r], min(edges[r] + RUN_DOCUMENTS, n_docs)
-        score = weights[open_queries] @ matrix[:, first:last]
-        row = np.full(n_queries, -1)
-        row[open_queries] = np.arange(len(open_queries))
-        mine = slice(cut[r], cut[r + 1])
-        wanted = row[rare_query[mine]] >= 0
-        score[row[rare_query[mine]][wanted], rare_doc[mine][wanted] - first] += rare_score[mine][wanted]
-        # Equal texts must get equal scores, whatever the order of summation.
-        score = np.round(score, 9)
-        limit = np.maximum(least[open_queries], 1e-9)
-        if score.shape[1] > best.k:
-            limit = np.maximum(limit, np.partition(score, -best.k, axis=1)[:, -best.k])
+        run = slice(edges[r], edges[r] + RUN_DOCUMENTS)
+        used = np.flatnonzero(asked & (largest[:, r] > 0))
+        score = has[np.ix_(open_queries, used)] @ matrix[used, run] + rare[open_queries, run]
+        limit = np.maximum(best.least[open_queries] - 1e-9, 1e-9)
+        # Where many documents pass, only the run's own best k can be among the results.
+        many = np.flatnonzero((score >= limit[:, None]).sum(axis=1) > 2 * best.k)
+        if len(many):
+            limit[many] = np.partition(score[many], -best.k, axis=1)[:, -best.k] - 1e-9
         q, d = np.nonzero(score >= limit[:, None])
-        best.add(start + open_queries[q], docs[first + d], score[q, d])
+        # Equal texts must get equal scores, whatever the order of summation.
+        best.add(open_queries[q], docs[run][d], np.round(score[q, d], 9))
 
 
 def _count_up(size: np.ndarray) -> np.ndarray:
@@ -226,19 +259,16 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     results = None
 
     def answer(block: list) -> DataFrame:
-        size = [len(r.terms) for r in block]
-        held = spark.sparkContext.broadcast((
-            np.array([r.query_id for r in block], np.int64), np.repeat(np.arange(len(block)), size),
-            np.concatenate([np.array(r.terms, np.int64) for r in block]).view(np.uint64),
-            np.concatenate([np.array(r.weights) for r in block])))
+        held = spark.sparkContext.broadcast(_block(*zip(*block)))
         return shards.mapInArrow(_search(held, k, max(words / max(n, 1), 1e-9)), "query_id long, doc_id long, score double")
 
-    block: list = []
+    block, size = [], 0
     for row in weighted.toLocalIterator():
-        block.append(row)
-        if len(block) == QUERY_BLOCK:
+        block.append((row.query_id, np.array(row.terms, np.int64), np.array(row.weights)))
+        size += len(row.terms)
+        if len(block) == QUERY_BLOCK or size >= BLOCK_TERMS:
             results = answer(block) if results is None else results.union(answer(block))
-            block = []
+            block, size = [], 0
     if block:
         results = answer(block) if results is None else results.union(answer(block))
     if results is None:
