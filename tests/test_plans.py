@@ -4,7 +4,9 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 
+from tradeflow.functions.times import ISO_PATTERN
 from tradeflow.plans import routing
+from tradeflow.streaming.exact_windows import deliveries
 from tradeflow.streaming.router import validated_rows
 
 
@@ -22,6 +24,13 @@ def test_flagship_parses_once_without_shuffle_or_python(spark, sf001):
     assert "ReadSchema: struct<partition_id:int,sequence_number:bigint,body:binary>" in plan
 
 
+def test_window_shares_read_each_trade_time_once(spark):
+    bus = spark.range(9).selectExpr("cast(id as int) partition_id", "id sequence_number", "timestamp_seconds(id) enqueued_time",
+                                    "encode(cast(id as string), 'UTF-8') body")
+    rows = validated_rows(bus, keep=("partition_id", "sequence_number", "enqueued_time"))
+    assert _plan(spark, deliveries(rows), "deliveries").count(ISO_PATTERN) == 1
+
+
 def test_resume_processes_exactly_the_uncommitted_rows(spark, odd_dir):
     commits = pq.read_table(f"{odd_dir}/consumer_commits.parquet").to_pylist()
     bus = pq.read_table(f"{odd_dir}/bus_messages.parquet",

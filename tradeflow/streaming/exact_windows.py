@@ -35,14 +35,13 @@ _WINDOW = ["measure", "window_key", "window_start"]
 
 
 def _share() -> Column:
-    """What a delivery adds to the windows if it counts; null if nothing."""
+    """What a delivery with its ``trade_time`` adds to the windows if it counts; null if nothing."""
     priced = ((F.col("disposition") == "routed") & F.col("symbol").isNotNull() & (F.col("quantity") > 0)
               & (F.col("price") > 0) & ~F.isnan("price"))
     alert = F.col("is_illegal") & F.col("traderId").isNotNull()
-    time = iso_instant(F.col("timestamp"))
-    share = F.struct("traderId", "symbol", time.alias("trade_time"), F.coalesce(alert, F.lit(False)).alias("alert"),
+    share = F.struct("traderId", "symbol", "trade_time", F.coalesce(alert, F.lit(False)).alias("alert"),
                      F.when(priced, F.col("price").cast("double")).alias("price"), F.col("quantity").cast("long").alias("quantity"))
-    return F.when(time.isNotNull() & (alert | priced), F.to_json(share, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}))
+    return F.when(F.col("trade_time").isNotNull() & (alert | priced), F.to_json(share, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}))
 
 
 def _replace_shares(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -71,6 +70,15 @@ def _replace_shares(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterat
         yield pd.DataFrame(changes, columns=["share", "sign"])
 
 
+def deliveries(rows: DataFrame) -> DataFrame:
+    """Each bus event's trade, place in the order of deliveries, and share in the windows."""
+    trade = F.coalesce(F.concat(F.lit("t"), F.col("tradeId")), F.concat_ws(":", F.lit("p"), "partition_id", "sequence_number"))
+    # A column of its own, so that Spark reads each time once, however often the share refers to it.
+    timed = rows.withColumn("trade_time", iso_instant(F.col("timestamp")))
+    return timed.select(trade.alias("trade"), F.unix_micros("enqueued_time").alias("at"), "partition_id", "sequence_number",
+                        _share().alias("share"))
+
+
 def window_changes(rows: DataFrame, groups: int = 2**14) -> DataFrame:
     """Signed changes of the windows, from a stream of flagged and routed bus events.
 
@@ -81,9 +89,7 @@ def window_changes(rows: DataFrame, groups: int = 2**14) -> DataFrame:
     the work itself. A micro-batch rewrites the groups that it touches, so a stream of many small ones over a
     long history wants more groups. The number must stay the same over restarts.
     """
-    trade = F.coalesce(F.concat(F.lit("t"), F.col("tradeId")), F.concat_ws(":", F.lit("p"), "partition_id", "sequence_number"))
-    kept = (rows.select(trade.alias("trade"), F.unix_micros("enqueued_time").alias("at"), "partition_id", "sequence_number",
-                        _share().alias("share"))
+    kept = (deliveries(rows)
             .withColumn("group", F.pmod(F.xxhash64("trade"), F.lit(groups))).groupBy("group")
             .applyInPandasWithState(_replace_shares, "share string, sign int", "counted binary", "append", "NoTimeout"))
     infinite = F.col("price") == float("inf")
